@@ -24,10 +24,16 @@ def _interpolate(n_col: str, q: float):
     return F.floor(pos), F.ceil(pos), pos - F.floor(pos)
 
 
-def histogram_quantiles(df: DataFrame, group_by: Sequence[str], value: str, qs: Mapping[str, float]) -> DataFrame:
-    """One row per group: ``n`` and one column per entry of ``qs`` (as double)."""
+def histogram_quantiles(df: DataFrame, group_by: Sequence[str], value: str, qs: Mapping[str, float],
+                        weight: str | None = None) -> DataFrame:
+    """One row per group: ``n`` and one column per entry of ``qs`` (as double).
+
+    ``weight`` names a column of row multiplicities, for input that is
+    already a (group, value, count) histogram.
+    """
     g = list(group_by)
-    h = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = F.sum(weight) if weight else F.count(F.lit(1))
+    h = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(w.alias("_c"))
     upto = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)
     h = (
