@@ -55,3 +55,13 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "tiffin", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint into the shared checkpoint folder.
+
+    Used where a wide intermediate feeds several branches: it is computed
+    once, and a lost executor re-reads it instead of recomputing the joins.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
