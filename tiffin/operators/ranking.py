@@ -69,14 +69,23 @@ def ranked(
     rank: str | None = None,
     dense_rank: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``row_number``, ``rank`` and/or ``dense_rank`` columns (1-based)
-    within ``partition_by`` in the order ``order_by`` (column names or Keys)."""
+    within ``partition_by`` in the order ``order_by`` (column names or Keys).
+
+    ``bucket`` may give the buckets directly: any integer expression that
+    never decreases along the sort order and keeps equal leading keys
+    together (for example the day of a date key). It saves the pass that
+    measures each group's value range.
+    """
     part = list(partition_by)
     keys = _keys(order_by)
     lead = keys[0]
     value = _numeric_value(df, lead)
-    if value is None:
+    if bucket is not None:
+        with_bucket = df.withColumn("__b", bucket)
+    elif value is None:
         with_bucket = df.withColumn("__b", F.lit(0))
     else:
         stats = df.groupBy(*part).agg(
@@ -149,3 +158,27 @@ def global_position(df: DataFrame, order_by: Sequence, name: str = "_position",
     """0-based position of each row in one global order, computed distributed."""
     out = ranked(df, [], order_by, row_number=name, rows_per_bucket=rows_per_bucket)
     return out.withColumn(name, F.col(name) - 1)
+
+
+def preceding_sums(df: DataFrame, order_col: str, sums: Sequence[str],
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """For each row, the totals of ``sums`` over all rows strictly earlier in
+    the global order of the numeric ``order_col`` (which must be unique per
+    row, as in a histogram). Added as ``<name>_before``; computed per value
+    range bucket plus the totals of earlier buckets, never in one task."""
+    value = F.col(order_col).cast("double")
+    stats = F.broadcast(df.agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n")))
+    nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("int")
+    bucket = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
+        F.least(F.floor((value - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb).cast("int"), nb - 1)
+    )
+    b = df.crossJoin(stats).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
+    inside = Window.partitionBy("__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.select("*", *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"__in_{s}") for s in sums])
+    per_bucket = b.groupBy("__b").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("__b", *[F.coalesce(F.sum(f"__t_{s}").over(earlier), F.lit(0)).alias(f"__off_{s}") for s in sums])
+    out = local.join(F.broadcast(offsets), "__b")
+    for s in sums:
+        out = out.withColumn(f"{s}_before", F.col(f"__in_{s}") + F.col(f"__off_{s}"))
+    return out.drop("__b", *[f"__in_{s}" for s in sums], *[f"__off_{s}" for s in sums])

@@ -108,6 +108,11 @@ def temporal_features(orders: DataFrame) -> DataFrame:
 
 
 RUNNING_ORDER = [Key("order_day", nulls_first=False), Key("ordertime", nulls_first=False), Key("orderid")]
+# Running counts are bucketed by order day: the day never decreases along the
+# running order, so each (key, day) is numbered alone and earlier days' counts
+# are added; orders without a day go last.
+def day_bucket() -> F.Column:
+    return F.coalesce(F.unix_date("order_day"), F.lit(2 ** 31 - 1))
 
 
 def customer_features(orders: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -119,7 +124,7 @@ def customer_features(orders: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
         F.avg(F.col("finalamount").cast("double")).alias("average_basket_value"),
         F.sum("finalamount").cast("decimal(20,2)").alias("customer_lifetime_value"),
     )
-    numbered = ranked(o, ["customerid"], RUNNING_ORDER, row_number="customer_order_count", rows_per_bucket=rows_per_bucket)
+    numbered = ranked(o, ["customerid"], RUNNING_ORDER, row_number="customer_order_count", bucket=day_bucket())
     return join_null_safe(numbered, per_customer, ["customerid"], "left").withColumn(
         "customer_tenure", F.greatest(F.datediff("order_day", "registrationdate"), F.lit(0))
     ).withColumn(
@@ -136,7 +141,7 @@ def restaurant_features(orders: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_P
     per_restaurant = o.groupBy("restaurantid", "restaurant_city").agg(F.count(F.lit(1)).alias("_n"))
     popularity = ranked(per_restaurant, ["restaurant_city"], [Key("_n", desc=True)], rank="restaurant_popularity",
                         rows_per_bucket=rows_per_bucket).drop("_n")
-    numbered = ranked(o, ["restaurantid"], RUNNING_ORDER, row_number="restaurant_order_count", rows_per_bucket=rows_per_bucket)
+    numbered = ranked(o, ["restaurantid"], RUNNING_ORDER, row_number="restaurant_order_count", bucket=day_bucket())
     return join_null_safe(numbered, popularity, ["restaurantid", "restaurant_city"], "left").withColumn(
         "restaurant_avg_rating", F.col("restaurant_rating").cast("double")
     )
