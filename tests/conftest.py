@@ -16,7 +16,8 @@ def data_dir(name: str) -> str:
 def spark():
     from tiffin.session import build_session
 
-    session = build_session("local[8]", "tiffin-tests", conf={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", "tiffin-tests", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+                                                                       "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

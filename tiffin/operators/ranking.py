@@ -70,10 +70,14 @@ def ranked(
     dense_rank: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bucket: Column | None = None,
+    rank_by: int | None = None,
 ) -> DataFrame:
     """Add ``row_number``, ``rank`` and/or ``dense_rank`` columns (1-based)
     within ``partition_by`` in the order ``order_by`` (column names or Keys).
 
+    Row numbers follow every key; ranks and dense ranks treat rows as tied
+    when their first ``rank_by`` keys (default: all) are equal.
+
     ``bucket`` may give the buckets directly: any integer expression that
     never decreases along the sort order and keeps equal leading keys
     together (for example the day of a date key). It saves the pass that
@@ -103,10 +107,11 @@ def ranked(
         with_bucket = join_null_safe(df, stats, part).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
 
     window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys])
+    tie_window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys[: rank_by or len(keys)]])
     local = (
         with_bucket.withColumn("__rn", F.row_number().over(window))
-        .withColumn("__rk", F.rank().over(window))
-        .withColumn("__dr", F.dense_rank().over(window))
+        .withColumn("__rk", F.rank().over(tie_window))
+        .withColumn("__dr", F.dense_rank().over(tie_window))
     )
     per_bucket = local.groupBy(*part, "__b").agg(F.max("__rn").alias("__bn"), F.max("__dr").alias("__bd"))
     before = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)

@@ -388,7 +388,7 @@ def restaurant_city_ranks(orders: DataFrame, restaurants: DataFrame,
     base = _delivered_revenue_per_restaurant(orders, restaurants)
     order = [Key("total_revenue", desc=True, nulls_first=True), Key("restaurantid"), Key("restaurantname")]
     out = ranked(base, ["city"], order, row_number="row_num", rank="rank_num", dense_rank="dense_rank_num",
-                 rows_per_bucket=rows_per_bucket)
+                 rows_per_bucket=rows_per_bucket, rank_by=1)
     return out.select("restaurantid", "restaurantname", "city", "total_revenue", "row_num", "rank_num", "dense_rank_num")
 
 

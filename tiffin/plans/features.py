@@ -206,14 +206,23 @@ FEATURE_COLUMNS = [
 ]
 
 
-def engineer_all_features(enriched: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def engineer_all_features(enriched: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                          checkpoint: bool = True) -> DataFrame:
     """Temporal, customer, restaurant, delivery, weather, traffic and promotion
-    features, in that order, on enriched orders (one row per order)."""
+    features, in that order, on enriched orders (one row per order).
+
+    The customer and restaurant groups each read their input several times
+    (aggregates, numbering, joins back); with ``checkpoint`` their results
+    are checkpointed so every later step starts from a short plan instead of
+    re-deriving, and re-planning, all earlier steps.
+    """
+    def cut(df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if checkpoint else df
+
+    step = cut(customer_features(temporal_features(enriched), rows_per_bucket))
+    step = cut(restaurant_features(step, rows_per_bucket))
     return (
-        enriched.transform(temporal_features)
-        .transform(lambda d: customer_features(d, rows_per_bucket))
-        .transform(lambda d: restaurant_features(d, rows_per_bucket))
-        .transform(delivery_features)
+        step.transform(delivery_features)
         .transform(weather_features)
         .transform(traffic_features)
         .transform(promotional_features)
