@@ -139,3 +139,5 @@ def test_clean_all_tables_writes_twelve(spark, tmp_path):
     again = {r.table_name: r.rows_written for r in cleaning.run_clean_all_tables(spark, root, str(tmp_path)).collect()}
     assert again == out
     assert spark.read.option("header", True).csv(str(tmp_path / "csv" / "menu")).count() == out["menu"]
+    log = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "cleaning_log")).collect())
+    assert log == sorted(tuple(r) for r in cleaning.run_cleaning_summary(spark, root).collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.cleaning import (
@@ -45,15 +45,19 @@ def _columns(df: DataFrame) -> list[str]:
 # Each *_stages function returns the intermediate frames the cleaning log counts.
 
 
-def customers_stages(raw: DataFrame) -> dict[str, DataFrame]:
+def _no_tap(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def customers_stages(raw: DataFrame, tap=_no_tap) -> dict[str, DataFrame]:
     cols = _columns(raw)
     df = coerce_numeric(raw, ["age"])
     df = impute_group_median(df, "age", "city")
     df = df.withColumn("_email_filled", F.col("email").isNull())
     df = fill_defaults(df, {"email": "not_provided"})
-    after_phone = normalize_phone(df, "phone")
+    after_phone = tap("after_phone", normalize_phone(df, "phone"))
     df = canonicalize_text(after_phone, "city", CITY_ALIASES)
-    deduped = dedupe_first(df, ["customerid"])
+    deduped = tap("deduped", dedupe_first(df, ["customerid"]))
     final = strip_strings(deduped)
     return {"after_phone": after_phone, "deduped": deduped, "final": final.select(*cols, "_email_filled")}
 
@@ -64,9 +68,9 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return customers_stages(raw)["final"].drop("_email_filled")
 
 
-def restaurants_stages(raw: DataFrame) -> dict[str, DataFrame]:
+def restaurants_stages(raw: DataFrame, tap=_no_tap) -> dict[str, DataFrame]:
     cols = _columns(raw)
-    deduped = dedupe_first(raw, ["restaurantid"])
+    deduped = tap("deduped", dedupe_first(raw, ["restaurantid"]))
     df = impute_group_mean(deduped, "rating", "cuisine", 3.5)
     df = canonicalize_text(df, "cuisine")
     df = canonicalize_text(df, "city", CITY_ALIASES)
@@ -80,9 +84,9 @@ def clean_restaurants(raw: DataFrame) -> DataFrame:
     return restaurants_stages(raw)["final"]
 
 
-def orders_stages(raw: DataFrame) -> dict[str, DataFrame]:
+def orders_stages(raw: DataFrame, tap=_no_tap) -> dict[str, DataFrame]:
     cols = _columns(raw)
-    deduped = dedupe_first(raw, ["orderid"])
+    deduped = tap("deduped", dedupe_first(raw, ["orderid"]))
     df = parse_dates(deduped, "orderdate")
     df = filter_range(df, "foodcost", lo=0, strict_lo=True)
     df = filter_range(df, "deliverytimeminutes", lo=1, hi=180)
@@ -197,24 +201,59 @@ def cleaning_summary(raw: dict[str, DataFrame]) -> DataFrame:
 def clean_all(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, csv: bool = True) -> DataFrame:
     """Clean seven tables, pass five through, write all twelve under
     ``out_dir`` (replacing earlier output), export them as CSV, write the
-    cleaning log, and return rows written per table."""
-    written = {}
+    cleaning log, and return rows written per table.
+
+    The log's counts are observed while the tables are written (row counts of
+    the input, of the intermediate steps and of the output), so the cleaners
+    run once; nothing is recomputed for the log.
+    """
+    observations: dict[tuple[str, str], Observation] = {}
+
+    def tap_for(table: str):
+        def tap(step: str, df: DataFrame) -> DataFrame:
+            obs = Observation(f"{table}:{step}")
+            observations[(table, step)] = obs
+            extra = [F.count_if("_email_filled").alias("filled")] if "_email_filled" in df.columns else []
+            return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
+        return tap
+
     for name in RAW_TABLES:
-        table = raw[name]
-        cleaned = CLEANERS[name](table) if name in CLEANERS else table.select(*_columns(table))
+        tap = tap_for(name)
+        table = tap("before", raw[name])
+        if name == "customers":
+            cleaned = tap("final", customers_stages(table, tap)["final"]).drop("_email_filled")
+        elif name == "restaurants":
+            cleaned = tap("final", restaurants_stages(table, tap)["final"])
+        elif name == ORDERS:
+            cleaned = tap("final", orders_stages(table, tap)["final"])
+        elif name in CLEANERS:
+            cleaned = tap("final", CLEANERS[name](table))
+        else:
+            cleaned = tap("final", table.select(*_columns(table)))
         path = os.path.join(out_dir, "parquet", name)
         cleaned.write.mode("overwrite").parquet(path)
-        written[name] = path
         if csv:
             export_csv(spark.read.parquet(path), os.path.join(out_dir, "csv", name))
-    cleaning_summary(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "cleaning_log"))
-    counts = None
-    for name in RAW_TABLES:
-        c = spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+
+    def seen(table, step, key="rows"):
+        obs = observations.get((table, step))
+        return None if obs is None else obs.get[key]
+
+    log = []
+    for name in CLEANED:
+        before, after = seen(name, "before"), seen(name, "final")
+        if name == "customers":
+            dups = seen(name, "after_phone") - seen(name, "deduped")
+            filled = seen(name, "final", "filled")
+        elif name in ("restaurants", ORDERS):
+            dups, filled = before - seen(name, "deduped"), None
+        else:
+            dups, filled = None, None
+        log.append((name, before, after, before - after, dups, filled))
+    schema = ("table_name string, rows_before bigint, rows_after bigint, rows_removed bigint, "
+              "duplicates_removed bigint, missing_emails_filled bigint")
+    spark.createDataFrame(log, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "cleaning_log"))
+    return spark.createDataFrame([(n, seen(n, "final")) for n in RAW_TABLES], "table_name string, rows_written bigint")
 
 
 # ---------------------------------------------------------------- runners (spark, root)

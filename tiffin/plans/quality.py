@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -371,11 +372,14 @@ def quarantine(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str)
             first = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_pos").alias(f"_first_{key}"))
             df = df.join(first, key, "left")
             reasons.append(F.when(F.col("_pos") != F.col(f"_first_{key}"), F.lit(f"{key}:duplicate")))
-        marked = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
+        # Both writes read the marked rows; keep them so the joins run once.
+        marked = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull())).persist(
+            StorageLevel.MEMORY_AND_DISK)
         acc_path = os.path.join(out_dir, "accepted", name)
         rej_path = os.path.join(out_dir, "rejected", name)
         marked.where(F.size("reasons") == 0).select(*cols).write.mode("overwrite").parquet(acc_path)
         marked.where(F.size("reasons") > 0).select(*cols, "reasons").write.mode("overwrite").parquet(rej_path)
+        marked.unpersist()
         accepted[name] = spark.read.parquet(acc_path)
         rejected = spark.read.parquet(rej_path)
         summaries.append(accepted[name].agg(F.count(F.lit(1)).alias("rows")).select(
