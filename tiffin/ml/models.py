@@ -9,6 +9,7 @@ once and shared by the four estimators.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -51,6 +52,23 @@ CHURN_MODELS = ("logistic", "tree", "forest", "boosting")
 TARGET_AVERAGES = ("partner_avg_delivery_time", "delivery_efficiency")
 
 
+def _training_rows(df: DataFrame) -> DataFrame:
+    """Cache the training rows spread over every core: adaptive execution
+    would otherwise coalesce a small training frame into one or two
+    partitions and each pass of the tree learners would run on that many cores."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(n, 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fit_all(estimators: dict, fit_one) -> dict:
+    """Fit the models concurrently: Spark schedules the jobs of all four
+    side by side, so the sequential rounds of boosting no longer leave the
+    cluster idle while the forest waits its turn."""
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        futures = {name: pool.submit(fit_one, name, est) for name, est in estimators.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _prep_stages(features: list[str], scale: bool) -> list:
     filled = [f"_f_{c}" for c in features]
     stages = [Imputer(strategy="mean", inputCols=features, outputCols=filled),
@@ -133,16 +151,18 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
         df.write.mode("overwrite").parquet(os.path.join(out_dir, "target_means", name))
     data = apply_target_averages(frame, means).where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
     features = numeric_features(data, label)
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = _training_rows(data.where(F.col("split") == "train"))
     test = data.where(F.col("split") == "test")
-    fitted, metrics = {}, None
     memory_mb = _tree_memory_mb(frame.sparkSession)
-    for name, est in delivery_estimators(label, trees, depth, rounds, memory_mb).items():
+
+    def fit_one(name, est):
         model = Pipeline(stages=_prep_stages(features, scale=name == "linear") + [est]).fit(train)
-        fitted[name] = model
-        m = regression_metrics(model.transform(test), label, "prediction").select(F.lit(name).alias("model"), "*")
-        metrics = m if metrics is None else metrics.unionByName(m)
-    rows = {r.model: r for r in metrics.collect()}
+        row = regression_metrics(model.transform(test), label, "prediction").first()
+        return model, row
+
+    results = _fit_all(delivery_estimators(label, trees, depth, rounds, memory_mb), fit_one)
+    fitted = {n: r[0] for n, r in results.items()}
+    rows = {n: r[1] for n, r in results.items()}
     winner = max(DELIVERY_MODELS, key=lambda n: (rows[n].r2 if rows[n].r2 is not None else float("-inf"), -DELIVERY_MODELS.index(n)))
     fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
     train.unpersist()
@@ -197,19 +217,20 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
     F1 of class 1 (first listed on ties), and return per-model metrics."""
     data = with_class_weights(frame.withColumn(label, F.col(label).cast("double")), label)
     features = numeric_features(data, label, exclude=("weight", "days_inactive"))
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = _training_rows(data.where(F.col("split") == "train"))
     test = data.where(F.col("split") == "test")
     n_train = train.count()
-    fitted, metrics = {}, None
     memory_mb = _tree_memory_mb(frame.sparkSession)
-    for name, est in churn_estimators(label, n_train, trees, depth, rounds, memory_mb).items():
+
+    def fit_one(name, est):
         model = Pipeline(stages=_prep_stages(features, scale=name == "logistic") + [est]).fit(train)
-        fitted[name] = model
         scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-        m = classification_metrics(scored, label, "prediction").crossJoin(roc_auc(scored, label, "score").select("auc"))
-        m = m.select(F.lit(name).alias("model"), "*")
-        metrics = m if metrics is None else metrics.unionByName(m)
-    rows = {r.model: r for r in metrics.collect()}
+        row = classification_metrics(scored, label, "prediction").crossJoin(roc_auc(scored, label, "score").select("auc")).first()
+        return model, row
+
+    results = _fit_all(churn_estimators(label, n_train, trees, depth, rounds, memory_mb), fit_one)
+    fitted = {n: r[0] for n, r in results.items()}
+    rows = {n: r[1] for n, r in results.items()}
     winner = max(CHURN_MODELS, key=lambda n: (rows[n].f1, -CHURN_MODELS.index(n)))
     fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
     train.unpersist()
