@@ -192,11 +192,31 @@ def dataset_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Per column: type, non-NULL count, NULL percent and distinct non-NULL values
-    (exact, or HyperLogLog++ estimates when ``approximate``)."""
+def _sketch_input(df: DataFrame, c: str) -> F.Column:
+    """HLL sketches take integers, text or bytes: widen integers, and write
+    other values as their exact text, which keeps distinct values distinct."""
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, T.IntegralType):
+        return F.col(c).cast("bigint")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return F.col(c)
+    return F.col(c).cast("string")
+
+
+def column_profile(df: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
+    """Per column: type, non-NULL count, NULL percent and distinct non-NULL values.
+
+    Exact distinct counts need every value of a column shuffled; with
+    ``approximate`` each partition builds a small mergeable HyperLogLog sketch
+    (2^lg_k buckets, about 0.8% standard error at the default) instead.
+    """
     cols = df.columns
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else (lambda c: F.count_distinct(c))
+    if approximate:
+        def distinct(c):
+            return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k))
+    else:
+        def distinct(c):
+            return F.count_distinct(c)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(c).alias(f"_nn{i}"), distinct(c).alias(f"_d{i}")]
