@@ -39,12 +39,20 @@ TREE_TUNING = {"cacheNodeIds": True}
 
 
 def _tree_memory_mb(spark: SparkSession) -> int:
-    """Aggregation budget per pass: an eighth of the driver heap, 256 to 1024 MB."""
+    """Aggregation budget per task and pass of the tree learners.
+
+    Every concurrently running task holds one such buffer, so it is sized
+    from the heap shared by the tasks of one JVM: half of it split over the
+    cores, between 32 and 1024 MB.
+    """
     try:
         heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
     except Exception:  # no JVM handle (e.g. a remote session): use Spark's default
         return 256
-    return int(min(1024, max(256, heap // 8)))
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    return int(min(1024, max(32, heap // (2 * cores))))
+
+
 DELIVERY_MODELS = ("linear", "tree", "forest", "boosting")
 CHURN_MODELS = ("logistic", "tree", "forest", "boosting")
 # Features whose value is an average of the delivery-time target itself.
