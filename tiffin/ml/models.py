@@ -33,9 +33,10 @@ from tiffin.session import cut_lineage, work_dir
 from tiffin.sources.tables import ORDERS, read_table
 
 MIN_ROWS_PER_LEAF = 5
-# Deep trees: keep node ids with the cached rows and give each pass room for
-# many nodes, so a depth-15 forest needs far fewer passes over the data.
-TREE_TUNING = {"cacheNodeIds": True}
+# Extra tree-learner settings shared by every tree model. Node-id caching is
+# left off: its periodic checkpoints broke later training jobs in a long-lived
+# session.
+TREE_TUNING: dict = {}
 
 
 def _tree_memory_mb(spark: SparkSession) -> int:
