@@ -202,8 +202,8 @@ def read_captures(spark: SparkSession, path: str, *, payload: bool = True) -> Da
     it names, or that name it, as concurrent. Missing ones are NULL; of
     several of one kind the smallest identifier is taken, and records repeated
     under one identifier count once. A revisit gets payload, size and digest
-    of the response it refers to (NULL if the archives lack it), whose
-    metadata is in ``original``. ``payload=False`` leaves out the payload's
+    of the response it refers to (NULL if the archives lack it). ``original``
+    is that response's metadata, for a response its own. ``payload=False`` leaves out the payload's
     bytes, but not its size and digest.
     """
     records = stored(read_records(spark, path, payload=payload), "warc-records")
@@ -223,9 +223,10 @@ def read_captures(spark: SparkSession, path: str, *, payload: bool = True) -> Da
         .join(sides, "record_id", "left")
     )
     body = ("payload_bytes", "payload_digest", "payload")
+    # A response is its own original, so no two captures without a reference share a join key.
     originals = captures.where("type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.struct(*body, "metadata").alias("original"))
-    joined = captures.join(originals, "refers_to", "left")
+        F.col("record_id").alias("source"), F.struct(*body, "metadata").alias("original"))
+    joined = captures.withColumn("source", F.coalesce("refers_to", "record_id")).join(originals, "source", "left")
     return joined.select(
         "record_id", "type", "target_uri", "date", "refers_to",
         F.struct("head", *[F.coalesce(c, f"original.{c}").alias(c) for c in body]).alias("response"),
