@@ -35,7 +35,8 @@ UNKNOWN_PENALTY = 10.0
 # Scores this close are equal: the order of additions differs between segmentations.
 ROUNDING = 1e-9
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 150_000
+ROWS_AT_ONCE = 500
 REMEMBERED_LENGTH = 64
 
 
@@ -161,10 +162,17 @@ def piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
     return out
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold few texts, which bounds a worker's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _encode_batches(vocabulary: Vocabulary):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in batches:
+        for batch in _portions(batches):
             texts = batch["text"].to_pylist()
             ids = [encoder.encode(t or "") for t in texts]
             ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
@@ -179,7 +187,7 @@ def _decode_batches(vocabulary: Vocabulary):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(piece_bytes(vocabulary), pa.binary())
         skip = 1 if vocabulary.prefix_space else 0
-        for batch in batches:
+        for batch in _portions(batches):
             ids = batch["ids"]
             flat = table.take(ids.flatten())
             ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
