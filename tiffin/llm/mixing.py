@@ -21,6 +21,7 @@ from tiffin.llm.common import n_words, read, stored
 
 MAX_COPIES = 3
 RANK_SLICES = 1024
+STRANDS = 64
 
 
 def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -78,9 +79,12 @@ def mixing_plan(rows: DataFrame, weigh=cyclic_weights, max_copies: int = MAX_COP
         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     plan = stored(plan, "mixing-plan")
-    open_sources = plan.where("probability > 0").select(F.col("source").alias("of"), "probability", "budget")
+    # The few plan rows are repeated per strand, so a source's documents are joined in many tasks.
+    open_sources = plan.where("probability > 0").select(
+        F.col("source").alias("of"), "probability", "budget", F.explode(F.sequence(F.lit(0), F.lit(STRANDS - 1))).alias("strand"))
+    strand = F.floor(rows["u"] * STRANDS).cast("int")
     ranked = (
-        rows.join(open_sources, rows["source"].eqNullSafe(F.col("of")))
+        rows.join(open_sources, rows["source"].eqNullSafe(F.col("of")) & (strand == F.col("strand")))
         .select("source", "size", "budget", _rank(F.col("u"), F.col("probability")).alias("rank"))
         .withColumn("slice", F.floor(F.col("rank") * slices))
     )
