@@ -77,9 +77,14 @@ def mean_half_up(total, count, scale: int = 2, total_type: str = "decimal(20,0)"
 
 
 def pct_half_up(part, whole, scale: int = 2) -> Column:
-    """``100 * part / whole`` rounded half-up; NULL when ``whole`` is 0."""
-    p = col(part).cast("decimal(38,0)") * F.lit(100)
-    return F.round(F.try_divide(p, F.when(col(whole) != 0, col(whole))), scale).cast("double")
+    """``100 * part / whole`` of two counts, rounded half-up once; NULL when ``whole`` is 0.
+
+    Whole numbers decide the last digit, so 1,608 of 15,007 is 10.71: a
+    quotient cut to some decimals first could be pushed over the half.
+    """
+    p, w = col(part).cast("bigint"), col(whole).cast("bigint")
+    steps = F.call_function("div", 2 * 100 * 10**scale * p + w, F.when(w != 0, 2 * w))
+    return steps / F.lit(float(10**scale))
 
 
 def safe_corr(sxy, sxx, syy) -> Column:

@@ -39,20 +39,9 @@ MIN_ROWS_PER_LEAF = 5
 TREE_TUNING: dict = {}
 
 
-def _tree_memory_mb(spark: SparkSession) -> int:
-    """Aggregation budget per task and pass of the tree learners.
-
-    Every concurrently running task holds one such buffer, so it is sized
-    from the heap shared by the tasks of one JVM: half of it split over the
-    cores, between 32 and 1024 MB.
-    """
-    try:
-        heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
-    except Exception:  # no JVM handle (e.g. a remote session): use Spark's default
-        return 256
-    cores = max(spark.sparkContext.defaultParallelism, 1)
-    return int(min(1024, max(32, heap // (2 * cores))))
-
+# Aggregation budget of the tree learners per task and pass. It decides which nodes are grown together and
+# with that the random feature subsets, so it is fixed: the same data gives the same trees on any machine.
+TREE_MEMORY_MB = 256
 
 DELIVERY_MODELS = ("linear", "tree", "forest", "boosting")
 CHURN_MODELS = ("logistic", "tree", "forest", "boosting")
@@ -145,7 +134,7 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
     train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("split") == "test")
     fitted, metrics = {}, None
-    memory_mb = _tree_memory_mb(frame.sparkSession)
+    memory_mb = TREE_MEMORY_MB
     try:
         for name, est in delivery_estimators(label, trees, depth, rounds, memory_mb).items():
             model = Pipeline(stages=_prep_stages(features, scale=name == "linear") + [est]).fit(train)
@@ -211,7 +200,7 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
     train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("split") == "test")
     fitted, metrics = {}, None
-    memory_mb = _tree_memory_mb(frame.sparkSession)
+    memory_mb = TREE_MEMORY_MB
     try:
         n_train = train.count()
         for name, est in churn_estimators(label, n_train, trees, depth, rounds, memory_mb).items():

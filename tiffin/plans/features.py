@@ -67,7 +67,7 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFram
     part = first_values(partners, "deliverypartnerid", ["rating"]).select(
         "deliverypartnerid", F.col("rating").alias("partner_rating")
     )
-    w = F.broadcast(latest_weather(weather)).withColumnRenamed("city", "_wc").withColumnRenamed("date", "_wd")
+    w = latest_weather(weather).withColumnRenamed("city", "_wc").withColumnRenamed("date", "_wd")
     t = latest_traffic(traffic).withColumnRenamed("city", "_tc").withColumnRenamed("date", "_td")
     out = (
         o.join(reg, "customerid", "left")

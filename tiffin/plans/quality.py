@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tiffin.functions.expressions import is_hms, iso_day, parse_day, strip_text
 from tiffin.operators.cleaning import NUMBER_PATTERN, to_number
@@ -126,21 +127,12 @@ def load_raw_tables(spark: SparkSession, root: str, names: Sequence[str] = RAW_T
     tables, rows = {}, []
     for name in names:
         try:
-            df = read_table(spark, root, name)
-            df.schema  # resolves the path and the schema now
+            df = read_table(spark, root, name, as_stored=True)
+            rows.append((name, "loaded", df.count(), len(df.columns)))
             tables[name] = df
-        except (AnalysisException, OSError):
+        except (PySparkException, Py4JJavaError):
             rows.append((name, "skipped", None, None))
-    status_parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), F.lit("loaded").alias("status"), "row_count",
-            F.lit(len(df.columns)).alias("column_count"),
-        )
-        for n, df in tables.items()
-    ]
-    if rows:
-        status_parts.append(spark.createDataFrame(rows, "table_name string, status string, row_count bigint, column_count int"))
-    return _union(status_parts), tables
+    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint, column_count int"), tables
 
 
 def load_and_profile(spark: SparkSession, root: str, names: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
@@ -366,7 +358,7 @@ def quarantine(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str)
     """Split each table into accepted and rejected rows, parents first.
 
     A row is rejected for a NULL in a NOT NULL column, a failed check, a key
-    already taken by an earlier stored row (primary key or unique column), or
+    already taken by an earlier valid row (primary key or unique column), or
     a foreign key that matches no accepted parent, so rejections cascade.
     Accepted tables are written and read back before their children use them,
     which also keeps each child's plan short. Inputs need ``_pos``.
@@ -388,10 +380,12 @@ def quarantine(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str)
                 keys = F.broadcast(keys)
             df = df.join(keys, F.col(ccol) == F.col(f"_ok_{ccol}"), "left")
             reasons.append(F.when(F.col(ccol).isNotNull() & F.col(f"_ok_{ccol}").isNull(), F.lit(f"{ccol}:fk")))
+        # A key is taken by the first row that is valid otherwise, not by one that was refused itself.
+        df = df.withColumn("_valid", F.size(F.filter(F.array(*reasons), lambda x: x.isNotNull())) == 0)
         for key in [PRIMARY_KEYS[name]] + UNIQUE.get(name, []):
-            first = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_pos").alias(f"_first_{key}"))
+            first = df.where(F.col(key).isNotNull() & F.col("_valid")).groupBy(key).agg(F.min("_pos").alias(f"_first_{key}"))
             df = df.join(first, key, "left")
-            reasons.append(F.when(F.col("_pos") != F.col(f"_first_{key}"), F.lit(f"{key}:duplicate")))
+            reasons.append(F.when(F.col("_pos") > F.col(f"_first_{key}"), F.lit(f"{key}:duplicate")))
         # Both writes read the marked rows; keep them so the joins run once.
         marked = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull())).persist(
             StorageLevel.MEMORY_AND_DISK)
@@ -523,5 +517,5 @@ def run_quarantine_split(spark, root, out_dir: str | None = None):
 
 
 def run_load_typed_tables(spark, root):
-    raw = _tables(spark, root)
+    raw = {name: read_table(spark, root, name, as_stored=True) for name in RAW_TABLES}
     return typed_load_report(raw, load_typed(raw))

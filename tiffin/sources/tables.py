@@ -114,17 +114,24 @@ def with_position(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, *, position: bool = False,
-               declared: bool = True) -> DataFrame:
+               declared: bool = True, as_stored: bool = False) -> DataFrame:
     """Read one raw table, with standard column names.
 
-    ``declared`` reads with the declared schema, so a file with other column
-    types fails loudly instead of silently changing the plan.
+    Stored headings are standardised first ('FoodItem ID' is ``fooditem_id``,
+    'OrderID' is ``orderid``), then declared columns are cast to their declared
+    types. Declared columns that the file lacks are added as NULL and others
+    left out, unless ``as_stored`` asks for the file's own columns.
     """
-    reader = spark.read
-    if declared and name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    df = standardize_columns(reader.parquet(table_path(root, name)))
-    return with_position(df) if position else df
+    df = standardize_columns(spark.read.parquet(table_path(root, name)))
+    if position:
+        df = with_position(df)
+    if not declared or name not in RAW_SCHEMAS:
+        return df
+    types = dict(field.split(" ", 1) for field in RAW_SCHEMAS[name].split(", "))
+    present = [c for c in types if c in df.columns] if as_stored else list(types)
+    columns = [(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in present]
+    others = [c for c in df.columns if c not in types and (as_stored or c == "_pos")]
+    return df.select(*columns, *others)
 
 
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES, *, position: bool = False) -> dict[str, DataFrame]:
