@@ -60,6 +60,26 @@ def _numeric_value(df: DataFrame, key: Key) -> Column | None:
     return -v if key.desc else v
 
 
+def _bucketed(df: DataFrame, part: list[str], lead: Key, rows_per_bucket: int) -> DataFrame:
+    """Add ``__b``: the value range of the leading sort key that a row of its group falls in."""
+    value = _numeric_value(df, lead)
+    if value is None:
+        return df.withColumn("__b", F.lit(0))
+    stats = df.groupBy(*part).agg(
+        F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n")
+    )
+    if not part:
+        stats = F.broadcast(stats)
+    nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("int")
+    null_bucket = F.lit(-1) if lead.nulls_go_first else nb
+    bucket = (
+        F.when(value.isNull(), null_bucket)
+        .when(F.col("__hi") == F.col("__lo"), F.lit(0))
+        .otherwise(F.least(F.floor((value - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb).cast("int"), nb - 1))
+    )
+    return join_null_safe(df, stats, part).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
+
+
 def ranked(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -85,50 +105,28 @@ def ranked(
     """
     part = list(partition_by)
     keys = _keys(order_by)
-    lead = keys[0]
-    value = _numeric_value(df, lead)
-    if bucket is not None:
-        with_bucket = df.withColumn("__b", bucket)
-    elif value is None:
-        with_bucket = df.withColumn("__b", F.lit(0))
-    else:
-        stats = df.groupBy(*part).agg(
-            F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n")
-        )
-        if not part:
-            stats = F.broadcast(stats)
-        nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("int")
-        null_bucket = F.lit(-1) if lead.nulls_go_first else nb
-        bucket = (
-            F.when(value.isNull(), null_bucket)
-            .when(F.col("__hi") == F.col("__lo"), F.lit(0))
-            .otherwise(F.least(F.floor((value - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb).cast("int"), nb - 1))
-        )
-        with_bucket = join_null_safe(df, stats, part).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
-
+    rows = _bucketed(df, part, keys[0], rows_per_bucket) if bucket is None else df.withColumn("__b", bucket)
+    tie_keys = keys[: rank_by or len(keys)]
     window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys])
-    tie_window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys[: rank_by or len(keys)]])
-    local = (
-        with_bucket.withColumn("__rn", F.row_number().over(window))
-        .withColumn("__rk", F.rank().over(tie_window))
-        .withColumn("__dr", F.dense_rank().over(tie_window))
-    )
-    per_bucket = local.groupBy(*part, "__b").agg(F.max("__rn").alias("__bn"), F.max("__dr").alias("__bd"))
+    tie_window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in tie_keys])
+
+    # Offsets come from plain counts, reduced before their shuffle; the numbered rows are not computed twice.
+    counts = [F.count(F.lit(1)).alias("__off_n")]
+    if dense_rank:
+        counts.append(F.count_distinct(F.struct(*[k.col for k in tie_keys])).alias("__off_d"))
     before = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *part,
-        "__b",
-        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__off_n"),
-        F.coalesce(F.sum("__bd").over(before), F.lit(0)).alias("__off_d"),
-    )
+    per_bucket = rows.groupBy(*part, "__b").agg(*counts)
+    offsets = per_bucket.select(*part, "__b", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in per_bucket.columns if c.startswith("__off")])
+
+    wanted = [(row_number, F.row_number().over(window), "__off_n"), (rank, F.rank().over(tie_window), "__off_n"),
+              (dense_rank, F.dense_rank().over(tie_window), "__off_d")]
+    wanted = [w for w in wanted if w[0]]
+    local = rows.select("*", *[number.alias(f"__in_{name}") for name, number, _ in wanted])
     out = join_null_safe(local, offsets, part + ["__b"])
-    if row_number:
-        out = out.withColumn(row_number, (F.col("__rn") + F.col("__off_n")).cast("int"))
-    if rank:
-        out = out.withColumn(rank, (F.col("__rk") + F.col("__off_n")).cast("int"))
-    if dense_rank:
-        out = out.withColumn(dense_rank, (F.col("__dr") + F.col("__off_d")).cast("int"))
-    return out.drop("__b", "__rn", "__rk", "__dr", "__off_n", "__off_d")
+    for name, _, offset in wanted:
+        out = out.withColumn(name, (F.col(f"__in_{name}") + F.col(offset)).cast("int"))
+    return out.drop("__b", "__off_n", "__off_d", *[f"__in_{name}" for name, _, _ in wanted])
 
 
 def neighbours(
@@ -141,21 +139,29 @@ def neighbours(
     following: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """``lag``/``lead`` of ``value`` within a group, as joins on the row number.
+    """``lag``/``lead`` of ``value`` within a group.
 
-    The self-join is keyed by (group, row number), so even a group holding a
-    third of all rows spreads over every task.
+    Both are taken inside each (group, bucket). Only the first and last row of
+    a bucket lack a neighbour there; they get it from a small table with the
+    outermost values of every bucket.
     """
     part = list(partition_by)
-    numbered = ranked(df, part, order_by, row_number="__seq", rows_per_bucket=rows_per_bucket)
-    out = numbered
+    keys = _keys(order_by)
+    window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys])
+    # Values travel in structs, so a NULL value differs from a missing row.
+    item = F.struct(F.col(value).alias("v"))
+    local = _bucketed(df, part, keys[0], rows_per_bucket).select(
+        "*", F.lag(item).over(window).alias("__prev"), F.lead(item).over(window).alias("__next"))
+    edges = local.groupBy(*part, "__b").agg(
+        F.max(F.when(F.col("__prev").isNull(), item)).alias("__first"), F.max(F.when(F.col("__next").isNull(), item)).alias("__last"))
+    along = Window.partitionBy(*part).orderBy("__b")
+    outside = edges.select(*part, "__b", F.lag("__last").over(along).alias("__before"), F.lead("__first").over(along).alias("__after"))
+    out = join_null_safe(local, outside, part + ["__b"])
     if previous:
-        prev = numbered.select(*part, (F.col("__seq") + 1).alias("__seq"), F.col(value).alias(previous))
-        out = join_null_safe(out, prev, part + ["__seq"], "left")
+        out = out.withColumn(previous, F.coalesce("__prev", "__before")["v"])
     if following:
-        nxt = numbered.select(*part, (F.col("__seq") - 1).alias("__seq"), F.col(value).alias(following))
-        out = join_null_safe(out, nxt, part + ["__seq"], "left")
-    return out.drop("__seq")
+        out = out.withColumn(following, F.coalesce("__next", "__after")["v"])
+    return out.drop("__b", "__prev", "__next", "__before", "__after")
 
 
 def global_position(df: DataFrame, order_by: Sequence, name: str = "_position",

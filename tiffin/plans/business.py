@@ -233,7 +233,8 @@ def partner_pairs(partners: DataFrame, gap: float = 20, limit: int = 100,
     suffix = per_bucket.select(
         "city", "b", F.min("bmin").over(later_buckets).alias("smin"), F.max("bmax").over(later_buckets).alias("smax")
     )
-    later_ids = Window.partitionBy("city", "b").orderBy("id").rangeBetween(1, Window.unboundedFollowing)
+    # From the largest id down, so the window only ever grows and each row is added once.
+    later_ids = Window.partitionBy("city", "b").orderBy(F.desc("id")).rangeBetween(Window.unboundedPreceding, -1)
     flagged = (
         bucketed.withColumn("lmin", F.min("t").over(later_ids))
         .withColumn("lmax", F.max("t").over(later_ids))
