@@ -63,6 +63,16 @@ def _rank(u: Column, probability: Column) -> Column:
     return odds / (1 + odds)
 
 
+def _with_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` (with ``source`` and ``u``) beside the other columns of their source's one row in ``plan``.
+
+    The few plan rows are repeated per strand, so a source's documents are joined in many tasks.
+    """
+    strands = plan.withColumnRenamed("source", "of").withColumn("strand", F.explode(F.sequence(F.lit(0), F.lit(STRANDS - 1))))
+    own = F.floor(rows["u"] * STRANDS).cast("int")
+    return rows.join(strands, rows["source"].eqNullSafe(F.col("of")) & (own == F.col("strand"))).drop("of", "strand")
+
+
 def mixing_plan(rows: DataFrame, weigh=cyclic_weights, max_copies: int = MAX_COPIES,
                 slices: int = RANK_SLICES) -> DataFrame:
     """One row per source: ``source_size``, ``target``, ``whole`` (copies every
@@ -79,12 +89,8 @@ def mixing_plan(rows: DataFrame, weigh=cyclic_weights, max_copies: int = MAX_COP
         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     plan = stored(plan, "mixing-plan")
-    # The few plan rows are repeated per strand, so a source's documents are joined in many tasks.
-    open_sources = plan.where("probability > 0").select(
-        F.col("source").alias("of"), "probability", "budget", F.explode(F.sequence(F.lit(0), F.lit(STRANDS - 1))).alias("strand"))
-    strand = F.floor(rows["u"] * STRANDS).cast("int")
     ranked = (
-        rows.join(open_sources, rows["source"].eqNullSafe(F.col("of")) & (strand == F.col("strand")))
+        _with_source(rows, plan.where("probability > 0").select("source", "probability", "budget"))
         .select("source", "size", "budget", _rank(F.col("u"), F.col("probability")).alias("rank"))
         .withColumn("slice", F.floor(F.col("rank") * slices))
     )
@@ -131,8 +137,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"),
         draw(F.col(id_col), F.col(text_col), seed=seed).alias("u"),
     ), "mixing-rows")
-    plan = mixing_plan(rows, weigh, max_copies).withColumnRenamed("source", "of")
-    taken = rows.join(plan, rows["source"].eqNullSafe(plan["of"]))
+    taken = _with_source(rows, mixing_plan(rows, weigh, max_copies))
     return taken.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", copies().alias("copies"))
 
 
@@ -142,9 +147,9 @@ def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     u = draw(F.col(id_col), F.col(text_col), seed=seed)
     rows = docs.select(F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"), u.alias("u"))
-    plan = mixing_plan(stored(rows, "mixing-rows"), weigh, max_copies).withColumnRenamed("source", "of")
+    plan = mixing_plan(stored(rows, "mixing-rows"), weigh, max_copies)
     drawn = docs.select(row.alias("row"), u.alias("u"), F.col(source_col).alias("source"))
-    taken = drawn.join(plan, drawn["source"].eqNullSafe(plan["of"])).withColumn("copies", copies())
+    taken = _with_source(drawn, plan).withColumn("copies", copies())
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
