@@ -2,8 +2,8 @@
 
 Each model is one ``Pipeline``: mean imputation fitted on training rows, a
 vector assembler (plus scaling for the linear models) and the estimator, so
-saving the winner saves its preprocessing too. Training frames are cached
-once and shared by the four estimators.
+saving the winner saves its preprocessing too. The frame is written once, and
+estimators that share a preprocessing also share its cached vectors.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tiffin.ml.metrics import classification_metrics, regression_metrics, roc_au
 from tiffin.ml.prepare import SEED, churn_labels, numeric_features, stratified_split, train_test_split, with_class_weights
 from tiffin.plans.cleaning import clean_orders
 from tiffin.plans.features import engineer_all_features, enrich_orders
-from tiffin.session import cut_lineage, work_dir
+from tiffin.session import cut_lineage, work_dir, written
 from tiffin.sources.tables import ORDERS, read_table
 
 MIN_ROWS_PER_LEAF = 5
@@ -43,6 +43,10 @@ TREE_TUNING: dict = {}
 # with that the random feature subsets, so it is fixed: the same data gives the same trees on any machine.
 TREE_MEMORY_MB = 256
 
+# The trees of a forest grow side by side, which keeps this many tasks busy even on small data. The other
+# learners take many short steps and are faster on few partitions.
+MIN_FOREST_TASKS = 8
+
 DELIVERY_MODELS = ("linear", "tree", "forest", "boosting")
 CHURN_MODELS = ("logistic", "tree", "forest", "boosting")
 # Features whose value is an average of the delivery-time target itself.
@@ -58,6 +62,26 @@ def _prep_stages(features: list[str], scale: bool) -> list:
     return stages
 
 
+def _fit_pipelines(train: DataFrame, features: list[str], estimators: dict, scaled: str,
+                   columns: list[str]) -> dict[str, PipelineModel]:
+    """Fit every estimator on ``train``. Only the one named ``scaled`` gets standardised features.
+
+    ``columns`` are the label and weight columns that the estimators read.
+    """
+    fitted = {}
+    for names in ([scaled], [n for n in estimators if n != scaled]):
+        prep = Pipeline(stages=_prep_stages(features, scale=names == [scaled])).fit(train)
+        vectors = prep.transform(train).select("features", *columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name in names:
+                few = name == "forest" and vectors.rdd.getNumPartitions() < MIN_FOREST_TASKS
+                rows = vectors.repartition(MIN_FOREST_TASKS) if few else vectors
+                fitted[name] = PipelineModel(stages=[*prep.stages, estimators[name].fit(rows)])
+        finally:
+            vectors.unpersist()
+    return fitted
+
+
 def delivery_estimators(label: str, trees: int = 100, depth: int = 15, rounds: int = 100, memory_mb: int = 256) -> dict:
     common = {"featuresCol": "features", "labelCol": label}
     tuning = {**TREE_TUNING, "maxMemoryInMB": memory_mb}
@@ -131,19 +155,10 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
         df.write.mode("overwrite").parquet(os.path.join(out_dir, "target_means", name))
     data = apply_target_averages(frame, means).where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
     features = numeric_features(data, label)
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("split") == "test")
-    fitted, metrics = {}, None
-    memory_mb = TREE_MEMORY_MB
-    try:
-        for name, est in delivery_estimators(label, trees, depth, rounds, memory_mb).items():
-            model = Pipeline(stages=_prep_stages(features, scale=name == "linear") + [est]).fit(train)
-            fitted[name] = model
-            m = regression_metrics(model.transform(test), label, "prediction").select(F.lit(name).alias("model"), "*")
-            metrics = m if metrics is None else metrics.unionByName(m)
-        rows = {r.model: r for r in metrics.collect()}
-    finally:
-        train.unpersist()
+    data = written(data.select("split", label, *features), "delivery-frame")
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    fitted = _fit_pipelines(train, features, delivery_estimators(label, trees, depth, rounds, TREE_MEMORY_MB), "linear", [label])
+    rows = {name: regression_metrics(model.transform(test), label, "prediction").first() for name, model in fitted.items()}
     winner = max(DELIVERY_MODELS, key=lambda n: (rows[n].r2 if rows[n].r2 is not None else float("-inf"), -DELIVERY_MODELS.index(n)))
     fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
     spark = frame.sparkSession
@@ -197,22 +212,15 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
     F1 of class 1 (first listed on ties), and return per-model metrics."""
     data = with_class_weights(frame.withColumn(label, F.col(label).cast("double")), label)
     features = numeric_features(data, label, exclude=("weight", "days_inactive"))
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("split") == "test")
-    fitted, metrics = {}, None
-    memory_mb = TREE_MEMORY_MB
-    try:
-        n_train = train.count()
-        for name, est in churn_estimators(label, n_train, trees, depth, rounds, memory_mb).items():
-            model = Pipeline(stages=_prep_stages(features, scale=name == "logistic") + [est]).fit(train)
-            fitted[name] = model
-            scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-            m = classification_metrics(scored, label, "prediction").crossJoin(roc_auc(scored, label, "score").select("auc"))
-            m = m.select(F.lit(name).alias("model"), "*")
-            metrics = m if metrics is None else metrics.unionByName(m)
-        rows = {r.model: r for r in metrics.collect()}
-    finally:
-        train.unpersist()
+    data = written(data.select("split", label, "weight", *features), "churn-frame")
+    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
+    estimators = churn_estimators(label, train.count(), trees, depth, rounds, TREE_MEMORY_MB)
+    fitted = _fit_pipelines(train, features, estimators, "logistic", [label, "weight"])
+    rows = {}
+    for name, model in fitted.items():
+        scored = written(model.transform(test).select(
+            label, "prediction", vector_to_array("probability")[1].alias("score")), "churn-scores")
+        rows[name] = classification_metrics(scored, label, "prediction").crossJoin(roc_auc(scored, label, "score").select("auc")).first()
     winner = max(CHURN_MODELS, key=lambda n: (rows[n].f1, -CHURN_MODELS.index(n)))
     fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
     return frame.sparkSession.createDataFrame(

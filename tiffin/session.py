@@ -57,6 +57,16 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "tiffin", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df, name: str):
+    """Write ``df`` to a new folder and return the table read back.
+
+    Later jobs see a plain scan with as many partitions as the data's size asks for.
+    """
+    path = fresh_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Reliable checkpoint into the shared checkpoint folder.
 
