@@ -203,13 +203,18 @@ def quality_report(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
 def good_documents(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                    limits: Divergence = Divergence()) -> DataFrame:
-    """Rows of ``docs`` that ``quality_report`` would keep, with all their columns and no shuffle of texts."""
-    lang = F.col(lang_col)
-    m = measures(F.col(text_col), lang)
-    references = language_references(docs.select(lang.alias("lang"), m.alias("m")), limits.min_words)
-    keep = bound(m, lambda x: ~base_failed(x) & bound(
-        distances(x, lang, references, limits.min_words), lambda far: typical(far, limits)))
-    return docs.where(keep)
+    """Rows of ``docs`` that ``quality_report`` would keep, with all their columns and no shuffle of texts.
+
+    Measuring a text costs far more than writing it, so the rows are stored
+    with their measures and judged from there.
+    """
+    m, lang = F.col("m"), F.col("lang")
+    measured = stored(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(lang_col).alias("lang"),
+        measures(F.col(text_col), F.col(lang_col)).alias("m"),
+    ), "measured-documents")
+    far = distances(m, lang, language_references(measured, limits.min_words), limits.min_words)
+    return measured.where(~base_failed(m) & bound(far, lambda x: typical(x, limits))).select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
