@@ -174,8 +174,9 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     every = stored(texts.mapInArrow(
         _describe_sets(n, percent, counts), f"id {id_type}, n long, mark binary, prefix array<long>, parts array<int>"), "gram-sets")
     # Equal sets are one node, named by their smallest id.
-    nodes = every.where("n > 0 and id is not null").groupBy("mark").agg(F.min("id").alias("id"))
-    sets = stored(every.join(nodes, ["mark", "id"]).dropDuplicates(["mark"]).select("id", "n", "prefix", "parts"), "distinct-sets")
+    first_set = F.min_by(F.struct("n", "prefix", "parts"), "id").alias("s")
+    sets = stored(every.where("n > 0 and id is not null").groupBy("mark").agg(F.min("id").alias("id"), first_set)
+                  .select("mark", "id", "s.*"), "distinct-sets")
     postings = sets.select("id", "n", F.posexplode("prefix").alias("pos", "gram"))
     pivots = postings.groupBy("gram").agg(F.min(F.struct("pos", "id", "n")).alias("pivot"), F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = stored(postings.join(pivots.drop("df"), "gram"), "shared-grams")
@@ -197,7 +198,7 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     second = _links(pairs, sets, texts, n, percent)
 
     component = connected_components(first.unionByName(second)).select(F.col("node").alias("top"), "component")
-    named = every.join(nodes.withColumnRenamed("id", "top"), "mark", "left").join(component, "top", "left")
+    named = every.join(sets.select("mark", F.col("id").alias("top")), "mark", "left").join(component, "top", "left")
     own = F.when(F.col("n") > 0, F.coalesce("component", "top")).otherwise(F.col("id"))
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_grams"), F.when(F.col("id").isNotNull(), own).alias("component"))
 
