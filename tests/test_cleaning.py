@@ -11,6 +11,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tiffin.operators import cleaning as ops
 from tiffin.plans import cleaning
+from tiffin.sources.csv_files import read_csv
+from tiffin.sources.storage import current_path, read_current
 
 TABLES = {
     "customers": "run_clean_customers",
@@ -138,6 +140,6 @@ def test_clean_all_tables_writes_twelve(spark, tmp_path):
     assert out["customers"] == cleaning.run_clean_customers(spark, root).count()
     again = {r.table_name: r.rows_written for r in cleaning.run_clean_all_tables(spark, root, str(tmp_path)).collect()}
     assert again == out
-    assert spark.read.option("header", True).csv(str(tmp_path / "csv" / "menu")).count() == out["menu"]
-    log = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "cleaning_log")).collect())
+    assert read_csv(spark, current_path(spark, str(tmp_path / "csv" / "menu"))).count() == out["menu"]
+    log = sorted(tuple(r) for r in read_current(spark, str(tmp_path / "cleaning_log")).collect())
     assert log == sorted(tuple(r) for r in cleaning.run_cleaning_summary(spark, root).collect())

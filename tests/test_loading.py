@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.expressions import pct_half_up
 from tiffin.plans import quality
-from tiffin.sources.tables import read_table
+from tiffin.sources.csv_files import CSV_FORMAT, import_csv_tables, read_csv
+from tiffin.sources.tables import RAW_SCHEMAS, read_table
 
 
 def test_percentages_are_rounded_once(spark):
@@ -41,5 +42,47 @@ def test_a_refused_row_takes_no_key(spark, tmp_path):
     cities = spark.createDataFrame([(1, None, 0), (1, "Pune", 1), (1, "Delhi", 2)], "cityid long, city string, p long")
     rest = {c: F.lit(None).cast(t) for c, t in (("population", "long"), ("region", "string"), ("averageincome", "decimal(12,2)"), ("state", "string"))}
     raw = {"cities": cities.withColumn("_pos", pos).drop("p").withColumns(rest)}
-    out = {(r.status, r.reason): r.rows for r in quality.quarantine(spark, raw, str(tmp_path)).collect()}
+    out = {(r.status, r.reason): r.rows for r in quality.quarantine(raw, str(tmp_path)).collect()}
     assert out["accepted", None] == 1 and out["rejected", "cityid:duplicate"] == 1
+
+
+def test_csv_keeps_every_character(spark, tmp_path):
+    texts = ["plain", " outer space\t", 'a "quoted" word', "comma, here", "back\\slash \\", "two\nlines", "carriage\rreturn", "\U0001f35b",
+             '"', "\\\"", "'", "#x", "NA", "null", "N/A ", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "`City ID` long, City string").coalesce(1)
+    rows.write.options(**CSV_FORMAT).csv(str(tmp_path / "cities"))
+    back = read_csv(spark, str(tmp_path / "cities"))
+    missing = {"NA", "null", ""}
+    assert {int(r.city_id): r.city for r in back.collect()} == {i: None if t in missing else t for i, t in enumerate(texts)}
+    assert [r.city_id for r in back.orderBy("_pos").collect()] == [str(i) for i in range(len(texts))]
+
+
+def test_csv_import_counts_columns_and_reports_missing_files(spark, tmp_path):
+    weather = "select 1 as WeatherID, 'Pune' as City union all select 2, 'Pune' union all select 2, null"
+    spark.sql(weather).write.options(**CSV_FORMAT).csv(str(tmp_path / "weather"))
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in import_csv_tables(spark, str(tmp_path), ["weather", "cities"]).collect()}
+    assert got["weather", "weatherid"] == (3, 0, 2, None) and got["weather", "city"] == (3, 1, 1, 8)
+    assert got["cities", "region"] == (None, None, None, None)
+
+
+def test_warehouse_refuses_broken_rows_and_their_children(spark, tmp_path):
+    def table(name, *rows):
+        """Made-up rows: the columns given, all others NULL."""
+        kinds = dict(f.split(" ", 1) for f in RAW_SCHEMAS[name].split(", "))
+        values = [[str(row[c]) if row.get(c) is not None else None for c in kinds] for row in rows]
+        df = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "p long, " + ", ".join(f"{c} string" for c in kinds))
+        pos = F.struct(F.lit("f").alias("file"), F.col("p").alias("row")).alias("_pos")
+        return df.select(*[F.col(c).cast(t).alias(c) for c, t in kinds.items()], pos)
+
+    city = {"city": "Pune"}
+    tables = {
+        "cities": table("cities", {"cityid": 1, "city": "Pune", "population": 0}, {"cityid": 1, "city": "Pune", "population": 5},
+                        {"cityid": 2, "city": "Pune", "population": 5}),
+        "restaurants": table("restaurants", {"restaurantid": 1, "restaurantname": "a", "openingtime": "9:30", **city},
+                             {"restaurantid": 2, "restaurantname": "b", "openingtime": "24:00:00", **city},
+                             {"restaurantid": 3, "restaurantname": "c", "city": "Delhi"}),
+        "menu": table("menu", {"fooditemid": 1, "restaurantid": 1, "foodname": "x"}, {"fooditemid": 2, "restaurantid": 2, "foodname": "y"}),
+    }
+    for _ in range(2):
+        got = {r.table_name: tuple(r)[1:] for r in quality.load_warehouse(tables, str(tmp_path)).collect()}
+        assert got == {"cities": (3, 1, 2), "restaurants": (3, 1, 2), "menu": (2, 1, 1)}

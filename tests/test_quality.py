@@ -8,6 +8,7 @@ import pytest
 from tests import brute
 from tests.conftest import data_dir
 from tiffin.plans import quality
+from tiffin.sources.storage import read_current
 from tiffin.sources.tables import RAW_TABLES
 
 DATASETS = ["sf0.01", "odd"]
@@ -154,13 +155,14 @@ def test_quarantine_accepts_plus_rejects_equal_input(spark, tmp_path):
     root = data_dir("odd")
     summary = quality.run_quarantine_split(spark, root, str(tmp_path)).collect()
     for name in RAW_TABLES:
-        accepted = spark.read.parquet(str(tmp_path / "accepted" / name))
-        rejected = spark.read.parquet(str(tmp_path / "rejected" / name))
-        assert accepted.count() + rejected.count() == len(brute.load(root, name))
+        marked = read_current(spark, str(tmp_path / name))
+        accepted = quality.accepted_rows(marked)
+        assert marked.count() == len(brute.load(root, name))
+        assert marked.where("status = 'rejected' and size(reasons) = 0").count() == 0
         key = quality.PRIMARY_KEYS[name]
         assert accepted.groupBy(key).count().where("count > 1").count() == 0
-    orders_ok = spark.read.parquet(str(tmp_path / "accepted" / "food_orders"))
-    customers_ok = spark.read.parquet(str(tmp_path / "accepted" / "customers"))
+    orders_ok = quality.accepted_rows(read_current(spark, str(tmp_path / "food_orders")))
+    customers_ok = quality.accepted_rows(read_current(spark, str(tmp_path / "customers")))
     assert orders_ok.join(customers_ok, "customerid", "left_anti").count() == 0
     assert any(r.status == "rejected" and r.reason == "customerid:fk" for r in summary)
 

@@ -8,8 +8,6 @@ estimators that share a preprocessing also share its cached vectors.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -29,7 +27,8 @@ from tiffin.ml.metrics import classification_metrics, regression_metrics, roc_au
 from tiffin.ml.prepare import SEED, churn_labels, numeric_features, stratified_split, train_test_split, with_class_weights
 from tiffin.plans.cleaning import clean_orders
 from tiffin.plans.features import engineer_all_features, enrich_orders
-from tiffin.session import cut_lineage, work_dir, written
+from tiffin.session import cut_lineage, written
+from tiffin.sources.storage import current_path, new_snapshot, table_folder
 from tiffin.sources.tables import ORDERS, read_table
 
 MIN_ROWS_PER_LEAF = 5
@@ -152,7 +151,7 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
     (model, mae, mse, rmse, r2, test_rows, is_winner)."""
     means = training_target_averages(frame, label)
     for name, df in means.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, "target_means", name))
+        df.write.parquet(f"{out_dir}/target_means/{name}")
     data = apply_target_averages(frame, means).where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
     features = numeric_features(data, label)
     data = written(data.select("split", label, *features), "delivery-frame")
@@ -160,20 +159,21 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
     fitted = _fit_pipelines(train, features, delivery_estimators(label, trees, depth, rounds, TREE_MEMORY_MB), "linear", [label])
     rows = {name: regression_metrics(model.transform(test), label, "prediction").first() for name, model in fitted.items()}
     winner = max(DELIVERY_MODELS, key=lambda n: (rows[n].r2 if rows[n].r2 is not None else float("-inf"), -DELIVERY_MODELS.index(n)))
-    fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
-    spark = frame.sparkSession
-    return spark.createDataFrame(
+    fitted[winner].save(f"{out_dir}/pipeline")
+    metrics = frame.sparkSession.createDataFrame(
         [(n, rows[n].mae, rows[n].mse, rows[n].rmse, rows[n].r2, rows[n].n, int(n == winner)) for n in DELIVERY_MODELS],
         "model string, mae double, mse double, rmse double, r2 double, test_rows bigint, is_winner int",
     )
+    metrics.write.parquet(f"{out_dir}/metrics")
+    return metrics
 
 
 def predict_delivery(model_dir: str, frame: DataFrame) -> DataFrame:
     """Load the saved delivery pipeline and its training target averages and
     predict minutes for every row of ``frame`` (featured cleaned orders)."""
     spark = frame.sparkSession
-    means = {n: spark.read.parquet(os.path.join(model_dir, "target_means", n)) for n in ("partner", "city")}
-    model = PipelineModel.load(os.path.join(model_dir, "pipeline"))
+    means = {n: spark.read.parquet(f"{model_dir}/target_means/{n}") for n in ("partner", "city")}
+    model = PipelineModel.load(f"{model_dir}/pipeline")
     scored = model.transform(apply_target_averages(frame, means))
     return scored.select("orderid", F.col("prediction").cast("double").alias("predicted_minutes"))
 
@@ -222,17 +222,19 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
             label, "prediction", vector_to_array("probability")[1].alias("score")), "churn-scores")
         rows[name] = classification_metrics(scored, label, "prediction").crossJoin(roc_auc(scored, label, "score").select("auc")).first()
     winner = max(CHURN_MODELS, key=lambda n: (rows[n].f1, -CHURN_MODELS.index(n)))
-    fitted[winner].write().overwrite().save(os.path.join(out_dir, "pipeline"))
-    return frame.sparkSession.createDataFrame(
+    fitted[winner].save(f"{out_dir}/pipeline")
+    metrics = frame.sparkSession.createDataFrame(
         [(n, rows[n].accuracy, rows[n].precision, rows[n].recall, rows[n].f1, rows[n].auc, rows[n].n, int(n == winner))
          for n in CHURN_MODELS],
         "model string, accuracy double, precision double, recall double, f1 double, auc double, test_rows bigint, is_winner int",
     )
+    metrics.write.parquet(f"{out_dir}/metrics")
+    return metrics
 
 
 def predict_churn(model_dir: str, frame: DataFrame) -> DataFrame:
     """Load the saved churn pipeline and score each customer row."""
-    model = PipelineModel.load(os.path.join(model_dir, "pipeline"))
+    model = PipelineModel.load(f"{model_dir}/pipeline")
     scored = model.transform(frame)
     return scored.select("customerid", F.col("prediction").cast("int").alias("prediction"),
                          vector_to_array("probability")[1].alias("churn_probability"))
@@ -244,7 +246,7 @@ def predict_churn(model_dir: str, frame: DataFrame) -> DataFrame:
 def feature_importance(model_dir: str, task: str, top: int | None = None) -> DataFrame | None:
     """Impurity importances of a saved tree-model pipeline, ranked; ``None``
     for a linear model, which has none."""
-    model = PipelineModel.load(os.path.join(model_dir, "pipeline"))
+    model = PipelineModel.load(f"{model_dir}/pipeline")
     last = model.stages[-1]
     if not hasattr(last, "featureImportances"):
         return None
@@ -259,29 +261,32 @@ def feature_importance(model_dir: str, task: str, top: int | None = None) -> Dat
 # ---------------------------------------------------------------- model folders
 
 
-def model_dir(spark: SparkSession, root: str, task: str) -> str:
-    """Stable folder for the models trained on the tables at ``root``."""
-    import hashlib
+def model_folder(spark: SparkSession, root: str, task: str) -> str:
+    """Where every training run on the tables at ``root`` adds its model."""
+    return table_folder(spark, root, f"models/{task}")
 
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(base, "tiffin", "models", digest, task)
+
+def _latest_model(spark: SparkSession, folder: str) -> str | None:
+    try:
+        return current_path(spark, folder, "metrics/_SUCCESS")
+    except FileNotFoundError:
+        return None
 
 
 def ensure_delivery_model(spark: SparkSession, root: str) -> str:
-    path = model_dir(spark, root, "delivery")
-    if not os.path.exists(os.path.join(path, "pipeline")):
-        train_delivery_models(delivery_frame(spark, root), path).collect()
-    return path
+    """Folder of the latest delivery model, trained now if there is none."""
+    folder = model_folder(spark, root, "delivery")
+    if _latest_model(spark, folder) is None:
+        train_delivery_models(delivery_frame(spark, root), new_snapshot(folder))
+    return _latest_model(spark, folder)
 
 
 def ensure_churn_model(spark: SparkSession, root: str) -> str:
-    path = model_dir(spark, root, "churn")
-    if not os.path.exists(os.path.join(path, "pipeline")):
-        train_churn_models(churn_frame(spark, root), path).collect()
-    return path
+    """Folder of the latest churn model, trained now if there is none."""
+    folder = model_folder(spark, root, "churn")
+    if _latest_model(spark, folder) is None:
+        train_churn_models(churn_frame(spark, root), new_snapshot(folder))
+    return _latest_model(spark, folder)
 
 
 # ---------------------------------------------------------------- runners (spark, root)
@@ -316,13 +321,11 @@ def run_model_frame(spark, root):
 
 
 def run_delivery_time_models(spark, root):
-    path = model_dir(spark, root, "delivery")
-    return train_delivery_models(delivery_frame(spark, root), path)
+    return train_delivery_models(delivery_frame(spark, root), new_snapshot(model_folder(spark, root, "delivery")))
 
 
 def run_churn_models(spark, root):
-    path = model_dir(spark, root, "churn")
-    return train_churn_models(churn_frame(spark, root), path)
+    return train_churn_models(churn_frame(spark, root), new_snapshot(model_folder(spark, root, "churn")))
 
 
 def run_predict_delivery(spark, root):

@@ -9,7 +9,7 @@ do not.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ from tiffin.operators.cleaning import (
     parse_dates,
     strip_strings,
 )
-from tiffin.session import fresh_output
-from tiffin.sources.tables import ORDERS, RAW_TABLES, export_csv, read_table
+from tiffin.sources.csv_files import CSV_FORMAT
+from tiffin.sources.storage import publish, table_folder
+from tiffin.sources.tables import ORDERS, RAW_TABLES, read_table
 
 CITY_ALIASES = {"Bangalore": "Bengaluru"}
 SENTIMENTS = ("Positive", "Negative", "Neutral")
@@ -42,56 +43,38 @@ def _columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if not c.startswith("_")]
 
 
-# Each *_stages function returns the intermediate frames the cleaning log counts.
-
-
-def customers_stages(raw: DataFrame) -> dict[str, DataFrame]:
-    cols = _columns(raw)
-    df = coerce_numeric(raw, ["age"])
-    df = impute_group_median(df, "age", "city")
-    df = df.withColumn("_email_filled", F.col("email").isNull())
-    df = fill_defaults(df, {"email": "not_provided"})
-    after_phone = normalize_phone(df, "phone")
-    df = canonicalize_text(after_phone, "city", CITY_ALIASES)
-    deduped = dedupe_first(df, ["customerid"])
-    final = strip_strings(deduped)
-    return {"after_phone": after_phone, "deduped": deduped, "final": final.select(*cols, "_email_filled")}
-
-
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Numeric age imputed by raw-city median then overall median, email
     default, phone digit rule, canonical city, first row per id, stripped text."""
-    return customers_stages(raw)["final"].drop("_email_filled")
-
-
-def restaurants_stages(raw: DataFrame) -> dict[str, DataFrame]:
-    cols = _columns(raw)
-    deduped = dedupe_first(raw, ["restaurantid"])
-    df = impute_group_mean(deduped, "rating", "cuisine", 3.5)
-    df = canonicalize_text(df, "cuisine")
+    df = coerce_numeric(raw, ["age"])
+    df = impute_group_median(df, "age", "city")
+    df = fill_defaults(df, {"email": "not_provided"})
+    df = normalize_phone(df, "phone")
     df = canonicalize_text(df, "city", CITY_ALIASES)
-    final = strip_strings(df)
-    return {"deduped": deduped, "final": final.select(*cols)}
+    return strip_strings(dedupe_first(df, ["customerid"])).select(*_columns(raw))
 
 
 def clean_restaurants(raw: DataFrame) -> DataFrame:
     """First row per id, rating imputed by raw-cuisine mean then 3.5,
     canonical cuisine and city, stripped text."""
-    return restaurants_stages(raw)["final"]
+    df = dedupe_first(raw, ["restaurantid"])
+    df = impute_group_mean(df, "rating", "cuisine", 3.5)
+    df = canonicalize_text(df, "cuisine")
+    df = canonicalize_text(df, "city", CITY_ALIASES)
+    return strip_strings(df).select(*_columns(raw))
 
 
-def orders_stages(raw: DataFrame) -> dict[str, DataFrame]:
-    cols = _columns(raw)
-    deduped = dedupe_first(raw, ["orderid"])
-    df = parse_dates(deduped, "orderdate")
-    df = filter_range(df, "foodcost", lo=0, strict_lo=True)
-    df = filter_range(df, "deliverytimeminutes", lo=1, hi=180)
-    return {"deduped": deduped, "final": df.select(*cols)}
+def restaurant_cities(raw: DataFrame) -> DataFrame:
+    """(restaurantid, city) as the cleaned restaurants have them."""
+    df = dedupe_first(raw.select("restaurantid", "city", "_pos"), ["restaurantid"])
+    return strip_strings(canonicalize_text(df, "city", CITY_ALIASES)).select("restaurantid", "city")
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """First row per order id, parsed dates, positive food cost, 1-180 minutes."""
-    return orders_stages(raw)["final"]
+    df = parse_dates(dedupe_first(raw, ["orderid"]), "orderdate")
+    df = filter_range(df, "foodcost", lo=0, strict_lo=True)
+    return filter_range(df, "deliverytimeminutes", lo=1, hi=180).select(*_columns(raw))
 
 
 def clean_menu(raw: DataFrame) -> DataFrame:
@@ -144,77 +127,52 @@ CLEANERS = {
 }
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
-def cleaning_summary(raw: dict[str, DataFrame]) -> DataFrame:
+def _log_entry(name: str, table: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One row of the cleaning log. ``cleaned`` is the cleaner's output for ``table``."""
+    none = F.lit(None).cast("bigint")
+    before = table.agg(F.count(F.lit(1)).alias("rows_before"))
+    if name == "customers":
+        ids = normalize_phone(table, "phone").groupBy("customerid").agg(
+            F.count(F.lit(1)).alias("n"), F.min_by(F.col("email").isNull(), "_pos").alias("filled"))
+        ids = ids.agg(F.sum(F.col("n") - 1).alias("surplus"), F.count_if("filled").alias("filled"))
+    elif name in ("restaurants", ORDERS):
+        key = "restaurantid" if name == "restaurants" else "orderid"
+        ids = table.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.sum(F.col("n") - 1).alias("surplus"), none.alias("filled"))
+    else:
+        ids = None
+    after = cleaned.agg(F.count(F.lit(1)).alias("rows_after"))
+    row = before.crossJoin(after) if ids is None else before.crossJoin(after).crossJoin(ids)
+    return row.select(
+        F.lit(name).alias("table_name"), "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+        (none if ids is None else F.coalesce("surplus", F.lit(0)).cast("bigint")).alias("duplicates_removed"),
+        (none if ids is None else F.col("filled").cast("bigint")).alias("missing_emails_filled"))
+
+
+def cleaning_summary(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows before, after and removed per cleaned table, duplicates removed
-    (customers, restaurants, orders) and emails filled (customers)."""
-    parts = []
-    for name in CLEANED:
-        table = raw[name]
-        if name == "customers":
-            st = customers_stages(table)
-            final = st["final"]
-            extra = (
-                _count(st["after_phone"], "_p")
-                .crossJoin(_count(st["deduped"], "_d"))
-                .crossJoin(final.agg(F.count_if("_email_filled").alias("missing_emails_filled")))
-                .select((F.col("_p") - F.col("_d")).alias("duplicates_removed"), "missing_emails_filled")
-            )
-        elif name in ("restaurants", ORDERS):
-            st = restaurants_stages(table) if name == "restaurants" else orders_stages(table)
-            final = st["final"]
-            extra = (
-                _count(table, "_b").crossJoin(_count(st["deduped"], "_d"))
-                .select((F.col("_b") - F.col("_d")).alias("duplicates_removed"),
-                        F.lit(None).cast("bigint").alias("missing_emails_filled"))
-            )
-        else:
-            final = CLEANERS[name](table)
-            extra = _count(table, "_x").select(
-                F.lit(None).cast("bigint").alias("duplicates_removed"),
-                F.lit(None).cast("bigint").alias("missing_emails_filled"),
-            )
-        row = (
-            _count(table, "rows_before")
-            .crossJoin(_count(final, "rows_after"))
-            .crossJoin(extra)
-            .select(
-                F.lit(name).alias("table_name"), "rows_before", "rows_after",
-                (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-                F.col("duplicates_removed").cast("bigint"), F.col("missing_emails_filled").cast("bigint"),
-            )
-        )
-        parts.append(row)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    (customers, restaurants, orders) and emails filled (customers).
 
+    ``cleaned`` may hold the cleaners' outputs, if they are written already.
+    """
+    entries = [_log_entry(n, raw[n], cleaned[n] if cleaned else CLEANERS[n](raw[n])) for n in CLEANED]
+    return reduce(DataFrame.unionByName, entries)
 
-def clean_all(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, csv: bool = True) -> DataFrame:
-    """Clean seven tables, pass five through, write all twelve under
-    ``out_dir`` (replacing earlier output), export them as CSV, write the
-    cleaning log, and return rows written per table."""
+
+def clean_all(raw: dict[str, DataFrame], out_dir: str, csv: bool = True) -> dict[str, DataFrame]:
+    """Clean seven tables, pass five through, and publish all twelve under
+    ``out_dir`` as Parquet and CSV, with the cleaning log. Earlier output is
+    replaced. Returns the tables as written."""
     written = {}
     for name in RAW_TABLES:
         table = raw[name]
         cleaned = CLEANERS[name](table) if name in CLEANERS else table.select(*_columns(table))
-        path = os.path.join(out_dir, "parquet", name)
-        cleaned.write.mode("overwrite").parquet(path)
-        written[name] = path
+        written[name] = publish(cleaned, f"{out_dir}/parquet/{name}")
         if csv:
-            export_csv(spark.read.parquet(path), os.path.join(out_dir, "csv", name))
-    cleaning_summary(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "cleaning_log"))
-    counts = None
-    for name in RAW_TABLES:
-        c = spark.read.parquet(written[name]).agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+            publish(written[name], f"{out_dir}/csv/{name}", "csv", **CSV_FORMAT)
+    publish(cleaning_summary(raw, written), f"{out_dir}/cleaning_log")
+    return written
 
 
 # ---------------------------------------------------------------- runners (spark, root)
@@ -224,32 +182,40 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name, position=True)
 
 
+def _cleaned(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Clean one table, publish it with its line of the cleaning log, and return it as written."""
+    raw, folder = _raw(spark, root, name), table_folder(spark, root, "cleaned")
+    out = publish(CLEANERS[name](raw), f"{folder}/parquet/{name}")
+    publish(_log_entry(name, raw, out), f"{folder}/cleaning_log_by_table/{name}")
+    return out
+
+
 def run_clean_customers(spark, root):
-    return clean_customers(_raw(spark, root, "customers"))
+    return _cleaned(spark, root, "customers")
 
 
 def run_clean_restaurants(spark, root):
-    return clean_restaurants(_raw(spark, root, "restaurants"))
+    return _cleaned(spark, root, "restaurants")
 
 
 def run_clean_orders(spark, root):
-    return clean_orders(_raw(spark, root, ORDERS))
+    return _cleaned(spark, root, ORDERS)
 
 
 def run_clean_menu(spark, root):
-    return clean_menu(_raw(spark, root, "menu"))
+    return _cleaned(spark, root, "menu")
 
 
 def run_clean_delivery_partners(spark, root):
-    return clean_delivery_partners(_raw(spark, root, "delivery_partners"))
+    return _cleaned(spark, root, "delivery_partners")
 
 
 def run_clean_customer_feedback(spark, root):
-    return clean_customer_feedback(_raw(spark, root, "customer_feedback"))
+    return _cleaned(spark, root, "customer_feedback")
 
 
 def run_clean_payments(spark, root):
-    return clean_payments(_raw(spark, root, "payments"))
+    return _cleaned(spark, root, "payments")
 
 
 def run_cleaning_summary(spark, root):
@@ -257,5 +223,9 @@ def run_cleaning_summary(spark, root):
 
 
 def run_clean_all_tables(spark, root, out_dir: str | None = None):
+    """Rows written per table by the whole cleaning job."""
     raw = {n: _raw(spark, root, n) for n in RAW_TABLES}
-    return clean_all(spark, raw, out_dir or fresh_output(spark, "cleaned"))
+    written = clean_all(raw, out_dir or table_folder(spark, root, "cleaned"))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(n).alias("table_name"), "rows_written")
+        for n, df in written.items()])

@@ -281,6 +281,36 @@ def run_restaurant_features(spark, root):
     )
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def _distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
+    """Great-circle distance; NULL for a missing or impossible coordinate."""
+    valid = F.lit(True)
+    for lat, lon in ((lat1, lon1), (lat2, lon2)):
+        valid = valid & F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+    a1, o1, a2, o2 = (F.radians(F.col(c).cast("double")) for c in (lat1, lon1, lat2, lon2))
+    half = F.pow(F.sin((a2 - a1) / 2), 2) + F.cos(a1) * F.cos(a2) * F.pow(F.sin((o2 - o1) / 2), 2)
+    return F.when(valid, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+
+
+def distance_prep_features(orders: DataFrame, trips: DataFrame) -> DataFrame:
+    """Longest trip of each order and mean kitchen time of its restaurant.
+
+    Trips shrink to one row per order and one per restaurant before the joins,
+    so orders are neither repeated nor lost.
+    """
+    km = _distance_km("pickuplatitude", "pickuplongitude", "droplatitude", "droplongitude")
+    distance = trips.groupBy("orderid").agg(F.max(km).alias("distance_km"))
+    kitchen = trips.groupBy("restaurantid").agg(F.avg("preparationminutes").alias("restaurant_prep_time"))
+    return orders.select("orderid", "restaurantid").join(distance, "orderid", "left").join(
+        kitchen, "restaurantid", "left").select("orderid", "restaurantid", "distance_km", "restaurant_prep_time")
+
+
+def run_distance_prep_features(spark, root):
+    return distance_prep_features(read_table(spark, root, ORDERS), read_table(spark, root, "delivery_trips"))
+
+
 def run_delivery_features(spark, root):
     return delivery_features(_context(spark, root)).select(
         "orderid", "deliverypartnerid", "partner_avg_delivery_time", "delivery_efficiency", "partner_rating_impact"

@@ -1,21 +1,19 @@
 """Maintained tables: the city KPI summary and customer order counters.
 
-Parquet tables have no UPDATE: each refresh writes a complete new snapshot
-to a fresh folder and then points the table at it, so a table is never
-overwritten while a query may be reading it.
+Parquet tables have no UPDATE: each refresh publishes a complete new snapshot
+(see ``sources.storage``), so a table is never overwritten while a query may
+be reading it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.expressions import mean_half_up
-from tiffin.session import fresh_output
+from tiffin.sources.storage import publish, table_folder
 from tiffin.sources.tables import ORDERS, read_table
 
 DEFAULT_REFRESHED_AT = "2025-01-01 00:00:00"
@@ -40,32 +38,10 @@ def city_kpis(restaurants: DataFrame, orders: DataFrame, refreshed_at=DEFAULT_RE
     )
 
 
-def publish_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new snapshot under ``table_dir`` and make it current.
-
-    Snapshots are never rewritten; ``CURRENT`` names the live one and is
-    replaced atomically after the write succeeds.
-    """
-    snap = os.path.join(table_dir, f"snapshot-{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(snap)
-    os.makedirs(table_dir, exist_ok=True)
-    tmp = os.path.join(table_dir, f".CURRENT-{uuid.uuid4().hex[:8]}")
-    with open(tmp, "w") as fh:
-        fh.write(os.path.basename(snap))
-    os.replace(tmp, os.path.join(table_dir, "CURRENT"))
-    return snap
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    with open(os.path.join(table_dir, "CURRENT")) as fh:
-        return spark.read.parquet(os.path.join(table_dir, fh.read().strip()))
-
-
-def refresh_city_kpis(spark: SparkSession, restaurants: DataFrame, orders: DataFrame, table_dir: str,
+def refresh_city_kpis(restaurants: DataFrame, orders: DataFrame, table_dir: str,
                       refreshed_at=DEFAULT_REFRESHED_AT) -> DataFrame:
     """Rebuild the city KPI summary table and return its current contents."""
-    publish_snapshot(city_kpis(restaurants, orders, refreshed_at), table_dir)
-    return read_current(spark, table_dir)
+    return publish(city_kpis(restaurants, orders, refreshed_at), table_dir)
 
 
 def customer_order_totals(customers: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -82,12 +58,10 @@ def customer_order_totals(customers: DataFrame, new_orders: DataFrame) -> DataFr
 
 
 def run_refresh_city_kpis(spark, root, table_dir: str | None = None):
-    return refresh_city_kpis(spark, read_table(spark, root, "restaurants"), read_table(spark, root, ORDERS),
-                             table_dir or fresh_output(spark, "city_kpi_summary"))
+    return refresh_city_kpis(read_table(spark, root, "restaurants"), read_table(spark, root, ORDERS),
+                             table_dir or table_folder(spark, root, "city_kpi_summary"))
 
 
 def run_customer_order_totals(spark, root, table_dir: str | None = None):
     totals = customer_order_totals(read_table(spark, root, "customers"), read_table(spark, root, ORDERS))
-    table = table_dir or fresh_output(spark, "customer_totals")
-    publish_snapshot(totals, table)
-    return read_current(spark, table)
+    return publish(totals, table_dir or table_folder(spark, root, "customer_totals"))

@@ -1,4 +1,4 @@
-"""Reports behind daily operations: menu sales, courier scorecards and the peak-load profile."""
+"""Reports behind daily operations: menu sales, items bought together, courier scorecards, peak load and demand."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.expressions import parse_day
+from tiffin.plans.cleaning import restaurant_cities
+from tiffin.session import written
 from tiffin.sources.tables import ORDERS, read_table
 
 CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
@@ -47,6 +49,68 @@ def delivery_time_by_hour(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"), F.avg("deliverytimeminutes").alias("avg_delivery_time"))
 
 
+def frequently_bought_together(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of items that share at least ``min_orders`` orders, with support and lift.
+
+    An item in fewer orders than that cannot be part of such a pair, so it is
+    left out before items meet. Nothing else is, however large a basket is.
+    """
+    baskets = order_items.select("orderid", "fooditemid").where("orderid is not null and fooditemid is not null").distinct()
+    sold = baskets.groupBy("fooditemid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    frequent = baskets.join(sold, "fooditemid")
+    a = frequent.select("orderid", F.col("fooditemid").alias("item_a"), F.col("n").alias("n_a"))
+    b = frequent.select("orderid", F.col("fooditemid").alias("item_b"), F.col("n").alias("n_b"))
+    pairs = a.join(b, "orderid").where("item_a < item_b").groupBy("item_a", "item_b").agg(
+        F.count(F.lit(1)).alias("orders_together"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"),
+    ).where(F.col("orders_together") >= min_orders)
+    orders = order_items.agg(F.count_distinct("orderid").alias("orders"))
+    support = F.col("orders_together") / F.col("orders")
+    expected = (F.col("n_a") / F.col("orders")) * (F.col("n_b") / F.col("orders"))
+    return pairs.crossJoin(F.broadcast(orders)).select(
+        "item_a", "item_b", "orders_together", support.alias("support"), (support / expected).alias("lift"))
+
+
+def demand_forecast(orders: DataFrame, cities: DataFrame, days: int = 28) -> DataFrame:
+    """Forecast of the last ``days`` days of orders per city from earlier orders, beside what happened.
+
+    A city's own weekday mean over the ``days`` before (whole weeks) is noisy
+    when orders are few. It is averaged with the city's level spread over the
+    week as in all cities together. ``cities`` is (restaurantid, city).
+    """
+    placed = orders.select("restaurantid", parse_day("orderdate").alias("order_day")).where("order_day is not null")
+    daily = placed.groupBy("restaurantid", "order_day").agg(F.count(F.lit(1)).alias("n")).join(cities, "restaurantid")
+    daily = written(daily.groupBy("city", "order_day").agg(F.sum("n").alias("n")), "daily-orders")
+    latest = daily.agg(F.max("order_day").alias("latest"))
+    aged = daily.crossJoin(F.broadcast(latest)).select("city", "n", "latest", F.datediff("latest", "order_day").alias("age"))
+
+    known = aged.where(F.col("age") >= days)
+    recent = F.when(F.col("age") < 2 * days, F.col("n")).otherwise(0)
+    by_weekday = known.groupBy("city", (F.col("age") % 7).alias("weekday")).agg(F.sum(recent).alias("own"))
+    level = known.groupBy("city", "latest").agg(F.sum(recent).alias("level"))
+    week = by_weekday.groupBy("weekday").agg(F.sum("own").alias("all_on_day"))
+    everywhere = level.agg(F.sum("level").alias("everywhere"))
+
+    ahead = level.select("city", "latest", "level", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age"))
+    ahead = ahead.withColumn("weekday", F.col("age") % 7)
+    happened = aged.where(F.col("age") < days).select("city", "age", F.col("n").alias("actual"))
+    out = ahead.join(by_weekday, ["city", "weekday"], "left").join(week, "weekday", "left").join(happened, ["city", "age"], "left")
+    shared = F.col("level") * F.try_divide(F.col("all_on_day"), F.col("everywhere"))
+    weeks = days // 7
+    return out.crossJoin(F.broadcast(everywhere)).select(
+        "city", F.date_sub("latest", F.col("age")).alias("order_day"),
+        F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual_orders"),
+        ((F.coalesce("own", F.lit(0)) + F.coalesce(shared, F.lit(0.0))) / (2 * weeks)).alias("forecast_orders"))
+
+
+def run_frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return frequently_bought_together(read_table(spark, root, "order_items"))
+
+
+def run_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    cities = restaurant_cities(read_table(spark, root, "restaurants", position=True))
+    return demand_forecast(read_table(spark, root, ORDERS), cities)
+
+
 def run_menu_item_revenue(spark: SparkSession, root: str) -> DataFrame:
     return menu_item_revenue(read_table(spark, root, "order_items"), read_table(spark, root, "menu"))
 

@@ -7,11 +7,9 @@ one job per column.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +17,9 @@ from pyspark.sql import types as T
 
 from tiffin.functions.expressions import is_hms, iso_day, parse_day, strip_text
 from tiffin.operators.cleaning import NUMBER_PATTERN, to_number
-from tiffin.session import fresh_output
-from tiffin.sources.tables import ORDERS, RAW_TABLES, read_table, standardize_columns, table_path, RAW_SCHEMAS
+from tiffin.plans.cleaning import CLEANERS
+from tiffin.sources.storage import publish, table_folder
+from tiffin.sources.tables import ORDERS, RAW_TABLES, read_table, with_position, RAW_SCHEMAS
 
 # ---------------------------------------------------------------- schema rules
 
@@ -354,55 +353,86 @@ def _row_reasons(name: str, df: DataFrame) -> list[F.Column]:
     return reasons
 
 
-def quarantine(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Split each table into accepted and rejected rows, parents first.
+def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
+                rules: Mapping[str, Sequence[F.Column]] | None = None) -> dict[str, DataFrame]:
+    """Mark every row as accepted or rejected, parents first, and publish each
+    table under ``out_dir`` with the columns ``status`` and ``reasons``.
 
     A row is rejected for a NULL in a NOT NULL column, a failed check, a key
     already taken by an earlier valid row (primary key or unique column), or
     a foreign key that matches no accepted parent, so rejections cascade.
-    Accepted tables are written and read back before their children use them,
-    which also keeps each child's plan short. Inputs need ``_pos``.
-    Returns (table_name, status, reason, rows).
+    ``rules`` adds more reasons per table: columns that are NULL for good rows.
+    Tables are written and read back before their children use them, which
+    also keeps each child's plan short. Inputs need ``_pos``.
     """
-    accepted: dict[str, DataFrame] = {}
-    summaries = []
-    for name in RAW_TABLES:
-        if name not in raw:
-            continue
+    out: dict[str, DataFrame] = {}
+    for name in [n for n in RAW_TABLES if n in raw]:
         df = raw[name]
         cols = [c for c in df.columns if c != "_pos"]
-        reasons = _row_reasons(name, df)
+        reasons = _row_reasons(name, df) + list((rules or {}).get(name, []))
         for child, ccol, parent, pcol in LINKS:
-            if child != name or parent not in accepted:
+            if child != name or parent not in out:
                 continue
-            keys = accepted[parent].select(F.col(pcol).alias(f"_ok_{ccol}")).distinct()
+            keys = accepted_rows(out[parent]).select(F.col(pcol).alias(f"_ok_{ccol}")).distinct()
             if parent in SMALL_PARENTS:
                 keys = F.broadcast(keys)
             df = df.join(keys, F.col(ccol) == F.col(f"_ok_{ccol}"), "left")
             reasons.append(F.when(F.col(ccol).isNotNull() & F.col(f"_ok_{ccol}").isNull(), F.lit(f"{ccol}:fk")))
+        df = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
         # A key is taken by the first row that is valid otherwise, not by one that was refused itself.
-        df = df.withColumn("_valid", F.size(F.filter(F.array(*reasons), lambda x: x.isNotNull())) == 0)
         for key in [PRIMARY_KEYS[name]] + UNIQUE.get(name, []):
-            first = df.where(F.col(key).isNotNull() & F.col("_valid")).groupBy(key).agg(F.min("_pos").alias(f"_first_{key}"))
-            df = df.join(first, key, "left")
-            reasons.append(F.when(F.col("_pos") > F.col(f"_first_{key}"), F.lit(f"{key}:duplicate")))
-        # Both writes read the marked rows; keep them so the joins run once.
-        marked = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull())).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        acc_path = os.path.join(out_dir, "accepted", name)
-        rej_path = os.path.join(out_dir, "rejected", name)
-        marked.where(F.size("reasons") == 0).select(*cols).write.mode("overwrite").parquet(acc_path)
-        marked.where(F.size("reasons") > 0).select(*cols, "reasons").write.mode("overwrite").parquet(rej_path)
-        marked.unpersist()
-        accepted[name] = spark.read.parquet(acc_path)
-        rejected = spark.read.parquet(rej_path)
-        summaries.append(accepted[name].agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason"), "rows"))
-        summaries.append(
-            rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.lit("rejected").alias("status"), "reason", "rows")
-        )
-    return _union(summaries)
+            first = df.where(F.col(key).isNotNull() & (F.size("reasons") == 0)).groupBy(key).agg(F.min("_pos").alias("_first"))
+            taken = F.when(F.col("_pos") > F.col("_first"), F.array(F.lit(f"{key}:duplicate"))).otherwise(F.array().cast("array<string>"))
+            df = df.join(first, key, "left").withColumn("reasons", F.concat("reasons", taken)).drop("_first")
+        status = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected")
+        out[name] = publish(df.select(*cols, "reasons", status.alias("status")), f"{out_dir}/{name}", partition_by="status")
+    return out
+
+
+def accepted_rows(marked: DataFrame) -> DataFrame:
+    """Good rows of a table written by ``split_valid``; a scan reads no others."""
+    return marked.where(F.col("status") == "accepted").drop("status", "reasons")
+
+
+def quarantine(raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Split every table by ``split_valid`` and count rows: (table_name, status, reason, rows)."""
+    counts = []
+    for name, marked in split_valid(raw, out_dir).items():
+        each = marked.select("status", F.explode_outer("reasons").alias("reason"))
+        found = each.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("rows"))
+        # A table without accepted rows still says so.
+        listed = found.sparkSession.range(1).select(F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason"),
+                                                    F.lit(0).cast("bigint").alias("rows"))
+        counts.append(found.unionByName(listed).groupBy("status", "reason").agg(F.sum("rows").alias("rows")).select(
+            F.lit(name).alias("table_name"), "status", "reason", "rows"))
+    return _union(counts)
+
+
+# ---------------------------------------------------------------- warehouse
+
+# A time of day: one or two digits for the hour, seconds optional.
+TIME_OF_DAY = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+TIMES = {"restaurants": ("openingtime", "closingtime"), ORDERS: ("ordertime",), "traffic": ("time",)}
+
+
+def load_warehouse(cleaned: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Load cleaned tables into typed, keyed and linked tables under ``out_dir``.
+
+    Ages become whole numbers and ratings have one decimal. Rows that break a
+    rule stay beside the loaded ones with their reasons. Inputs need ``_pos``.
+    Returns (table_name, rows_in, rows_loaded, rows_refused).
+    """
+    typed = dict(cleaned)
+    for name, column, kind, digits in (("customers", "age", "smallint", 0), ("restaurants", "rating", "decimal(3,1)", 1),
+                                       ("delivery_partners", "rating", "decimal(3,1)", 1)):
+        if name in typed:
+            typed[name] = typed[name].withColumn(column, F.round(column, digits).try_cast(kind))
+    rules = {name: [F.when(~F.col(c).rlike(TIME_OF_DAY), F.lit(f"{c}:time")) for c in columns] for name, columns in TIMES.items()}
+    loaded = F.count_if(F.col("status") == "accepted")
+    return _union([
+        marked.agg(F.count(F.lit(1)).alias("rows_in"), loaded.alias("rows_loaded")).select(
+            F.lit(name).alias("table_name"), "rows_in", "rows_loaded", (F.col("rows_in") - F.col("rows_loaded")).alias("rows_refused"))
+        for name, marked in split_valid(typed, out_dir, rules).items()])
 
 
 # ---------------------------------------------------------------- typed load
@@ -477,7 +507,9 @@ def _tables(spark, root, names=RAW_TABLES, position=False):
 
 
 def run_load_raw_tables(spark, root):
-    return load_raw_tables(spark, root)[0]
+    """Load status per table. The reports that follow the load are published beside it."""
+    reports = load_and_profile(spark, root)
+    return [publish(report, table_folder(spark, root, f"load/{name}")) for name, report in reports.items()][0]
 
 
 def run_quality_report(spark, root):
@@ -513,9 +545,19 @@ def run_constraint_violations(spark, root):
 
 
 def run_quarantine_split(spark, root, out_dir: str | None = None):
-    return quarantine(spark, _tables(spark, root, position=True), out_dir or fresh_output(spark, "quarantine"))
+    return quarantine(_tables(spark, root, position=True), out_dir or table_folder(spark, root, "quarantine"))
+
+
+def run_load_cleaned_warehouse(spark, root, out_dir: str | None = None):
+    """Clean the twelve tables and load them; a second run replaces the first one's tables."""
+    folder = out_dir or table_folder(spark, root, "warehouse")
+    raw = _tables(spark, root, position=True)
+    # Cleaned tables hold each key once, so any position serves them; the others keep their stored order.
+    cleaned = {n: with_position(publish(CLEANERS[n](df), f"{folder}/cleaned/{n}")) if n in CLEANERS else df for n, df in raw.items()}
+    return load_warehouse(cleaned, f"{folder}/loaded")
 
 
 def run_load_typed_tables(spark, root):
     raw = {name: read_table(spark, root, name, as_stored=True) for name in RAW_TABLES}
-    return typed_load_report(raw, load_typed(raw))
+    typed = {name: publish(df, table_folder(spark, root, f"typed/{name}")) for name, df in load_typed(raw).items()}
+    return typed_load_report(raw, typed)

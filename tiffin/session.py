@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,10 +50,7 @@ def work_dir(spark: SparkSession) -> str:
 
 def fresh_output(spark: SparkSession, name: str) -> str:
     """A new, never reused folder under the work folder for one job run."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "tiffin", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{work_dir(spark).rstrip('/')}/tiffin/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def written(df, name: str):

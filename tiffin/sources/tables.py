@@ -136,19 +136,3 @@ def read_table(spark: SparkSession, root: str, name: str, *, position: bool = Fa
 
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES, *, position: bool = False) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n, position=position) for n in names}
-
-
-def read_raw_csv(spark: SparkSession, path: str, *, null_tokens=("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")) -> DataFrame:
-    """Header CSV read as text, standard names, common null tokens as NULL."""
-    df = standardize_columns(
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    )
-    tokens = list(null_tokens)
-    return df.select(
-        *[F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns]
-    )
-
-
-def export_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)

@@ -1,46 +1,30 @@
 """Customer order counters kept current from a stream of new orders.
 
 Each inserted order adds one to its customer's stored counter. The stream
-keeps one running count per customer id in the state store (no watermark:
-an order counts however late it arrives), and every micro-batch writes the
-absolute totals of the customers it touched into a folder named by its batch
-id. A replayed batch after a restart rewrites the same folder with the same
-values, so nothing is counted twice; the checkpoint records the source
-offsets, so nothing is lost.
+keeps one running count per customer id in the state store. There is no
+watermark: an order counts however late it arrives.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.sources.tables import RAW_SCHEMAS
+from tiffin.streaming.running_totals import latest_totals, start_totals
 
 
 def start_order_totals(orders_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger_once: bool = True) -> StreamingQuery:
-    """Start the counting stream over ``orders_stream`` (a streaming DataFrame
-    with ``customerid``); writes ``out_dir/batch=<id>`` per micro-batch."""
+    """Start counting ``orders_stream`` (a streaming DataFrame with ``customerid``) into ``out_dir``."""
     counts = orders_stream.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
         F.count(F.lit(1)).alias("added"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_totals(counts, out_dir, checkpoint_dir, trigger_once)
 
 
 def current_totals(spark: SparkSession, customers: DataFrame, out_dir: str) -> DataFrame:
     """Stored counters plus the latest running count written for each id."""
-    if not os.path.exists(out_dir) or not any(p.startswith("batch=") for p in os.listdir(out_dir)):
-        added = spark.createDataFrame([], "customerid bigint, added bigint")
-    else:
-        written = spark.read.parquet(out_dir)
-        added = written.groupBy("customerid").agg(F.max_by("added", "batch").alias("added"))
+    added = latest_totals(spark, out_dir, ["customerid"], "customerid bigint, added bigint")
     return customers.select("customerid", "totalorders").join(added, "customerid", "left").select(
         "customerid", F.col("totalorders").alias("totalorders_before"),
         (F.col("totalorders") + F.coalesce(F.col("added"), F.lit(0))).cast("bigint").alias("totalorders_after"),
