@@ -155,6 +155,18 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert 100 not in kept and len(kept) == 60
 
 
+def test_junk_does_not_become_the_norm_by_its_number(spark):
+    rng = random.Random(4)
+    normal = [(i, "The " + prose(rng, 80) + ".", "en", "a", "x", 1) for i in range(60)]
+    # Made-up junk: one text that holds a third of all rows, and different texts that repeat themselves.
+    junk = " ".join(f"{w.upper()}!!" for w in prose(rng, 80).split())
+    copies = [(100 + i, junk, "en", "a", "x", 1) for i in range(60)]
+    repeats = [(200 + i, f"BUY {i} NOW!! " * 30, "en", "a", "x", 1) for i in range(60)]
+    out = quality_rules.quality_report(spark.createDataFrame(normal + copies + repeats, SCHEMA)).collect()
+    assert {r.doc_id for r in out if r.base_failed} == set(range(200, 260))
+    assert {r.doc_id for r in out if r.kept} == set(range(60))
+
+
 def test_next_document_and_fingerprints(docs, rows, nothing, monkeypatch):
     monkeypatch.setattr(spot_signatures, "BUCKET_CHARS", 3000)
     out = {r.doc_id: r for r in spot_signatures.fingerprint_edits(docs).collect()}

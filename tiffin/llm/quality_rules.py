@@ -3,13 +3,14 @@
 Two histograms describe a document: its characters by class, and how often
 the most common words of its language occur in it. Prose of one language has
 nearly the same shares in every document; shouting, tables, symbol noise and
-word lists do not. Each histogram is compared with the mean over all documents
-of the language by Jensen-Shannon distance, and a document too far from either
-reference is rejected. Short texts are too noisy to compare and are left alone,
-as are languages without a word list.
-
-Everything is worked out inside the row with built-in functions; the only
-shuffle is the sum of one histogram per language.
+word lists do not. Each histogram is compared with the mean over the different
+histograms of the language by Jensen-Shannon distance, and a document too far
+from either reference is rejected. Copies share a histogram and count once in
+the mean, so a text does not become the norm by being repeated. Short texts are
+too noisy to compare and are left alone, as are languages without a word list.
+
+Everything is worked out inside the row with built-in functions; only the
+histograms are shuffled, after copies are folded.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
+# Shares are told apart, and averaged, in steps of one ten-thousandth.
+SHARE_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -150,17 +153,20 @@ def _per_language(lang: Column, values: dict[str, Column]) -> Column:
 
 
 def language_references(measured: DataFrame, min_words: int) -> dict[str, tuple]:
-    """Mean class and common-word shares per listed language, over all texts of sufficient length.
+    """Mean class and common-word shares per listed language, over the different histograms of its texts.
 
-    ``measured`` has ``lang`` and the struct ``m``. The result has one entry per listed language.
+    ``measured`` has ``lang`` and the struct ``m``. Only texts of ``min_words``
+    words or more that pass the base rules take part. A language without such
+    a text has no entry.
     """
-    # Averages skip the NULL of short texts; a filter would be pushed down and measure every text again.
-    mean = lambda name, n: F.array(*[
-        F.avg(F.when(F.col("m.n_words") >= min_words, F.get(f"m.{name}", F.lit(i)))) for i in range(n)]).alias(name)
-    means = measured.groupBy("lang").agg(mean("classes", N_CLASSES), mean("common", N_COMMON + 1))
-    means = means.where(F.col("lang").isin(*COMMON_WORDS) & F.get("common", F.lit(0)).isNotNull())
-    # Rounding hides the order in which partial sums met.
-    return {r.lang: ([round(x, 9) for x in r.classes], [round(x, 9) for x in r.common]) for r in means.collect()}
+    m = F.col("m")
+    fit = measured.where(F.col("lang").isin(*COMMON_WORDS) & (m["n_words"] >= min_words) & ~base_failed(m))
+    steps = lambda name: F.transform(m[name], lambda x: F.round(x * SHARE_STEPS).cast("short")).alias(name)
+    different = fit.select("lang", steps("classes"), steps("common")).distinct()
+    # Sums of whole steps are exact, so the order in which partial sums meet does not show.
+    mean = lambda name, n: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name)
+    means = different.groupBy("lang").agg(mean("classes", N_CLASSES), mean("common", N_COMMON + 1)).collect()
+    return {r.lang: ([x / SHARE_STEPS for x in r.classes], [x / SHARE_STEPS for x in r.common]) for r in means}
 
 
 def distances(m: Column, lang: Column, references: dict[str, tuple], min_words: int) -> Column:
