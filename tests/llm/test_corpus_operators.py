@@ -178,13 +178,18 @@ def test_next_document_and_fingerprints(docs, rows, nothing, monkeypatch):
         assert r.edited == text[:len(text) - half] + after[:half]
         own, changed, following = (set(x.split()) for x in (r.fingerprint, r.edited_fingerprint, out[(i + 1) % len(rows)].fingerprint))
         for value, other in ((r.near_edited, changed), (r.near_next, following)):
-            jaccard = len(own & other) / len(own | other)
-            assert value == pytest.approx(jaccard if jaccard >= spot_signatures.MIN_LIKENESS else 0)
+            assert value == pytest.approx(len(own & other) / len(own | other))
         prints[text].add(r.fingerprint)
     assert all(len(x) == 1 for x in prints.values())
     assert spot_signatures.fingerprint_edits(nothing).count() == 0
 
 
+def test_slight_likeness_is_reported(spark):
+    long = prose(random.Random(6), 400)
+    docs = spark.createDataFrame([(1, " ".join(long.split()[:20]), "en", "a", "x", 1), (2, long, "en", "a", "x", 1)], SCHEMA)
+    assert all(0 < r.near_next < 0.1 for r in spot_signatures.fingerprint_edits(docs).collect())
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "example.org", "/es/ok"), ("block", "com", "/de/")]
     urls = ["https://WWW.example.org/es/1?q", "http://example.org/es/ok/2#x", "http://notexample.org/es/1", "http://a.b.com/de/",

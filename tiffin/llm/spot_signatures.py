@@ -28,8 +28,6 @@ ANCHORS = (
     "del", "el", "en", "las", "los", "no", "por", "se", "y",
 )
 CHAIN = 3
-# Likeness below this is reported as 0.
-MIN_LIKENESS = 0.1
 BUCKET_CHARS = 16_000_000
 
 
@@ -57,19 +55,22 @@ def signatures(text: Column) -> Column:
     return F.sort_array(F.array_distinct(bound(bound(hashed, marked), found)))
 
 
-def length_partition(size: Column, min_likeness: float = MIN_LIKENESS) -> Column:
+def length_partition(size: Column, min_likeness: float) -> Column:
     """Partition of a set by its size; sets alike by ``min_likeness`` are in the same or in neighbouring ones."""
     return F.floor(F.log(size.cast("double")) / math.log(1 / min_likeness)).cast("int")
 
 
-def likeness(a: Column, b: Column, min_likeness: float = MIN_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets; 0 where it is below ``min_likeness``.
+def likeness(a: Column, b: Column, min_likeness: float = 0.0) -> Column:
+    """Jaccard similarity of two signature sets.
 
-    Sets are intersected only if their partitions and sizes allow that much.
+    A search for sets alike by ``min_likeness`` gets 0 for less, and sets are
+    then intersected only if their partitions and sizes allow that much.
     """
+    jaccard = bound(F.size(F.array_intersect(a, b)), lambda n: n / (F.size(a) + F.size(b) - n))
+    if min_likeness <= 0:
+        return jaccard
     near = F.abs(length_partition(F.size(a), min_likeness) - length_partition(F.size(b), min_likeness)) <= 1
     sizes = F.least(F.size(a), F.size(b)) >= min_likeness * F.greatest(F.size(a), F.size(b))
-    jaccard = bound(F.size(F.array_intersect(a, b)), lambda n: n / (F.size(a) + F.size(b) - n))
     exact = bound(jaccard, lambda j: F.when(j >= min_likeness, j).otherwise(F.lit(0.0)))
     return F.when(near & sizes, exact).otherwise(F.lit(0.0))
 
