@@ -92,6 +92,17 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, nothing, n, percent):
         assert ngram_join.similar_groups(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(8)
+    base, clean, other, late = (prose(rng, 60) for _ in range(4))
+    texts = [(1, base), (2, base), (2, clean), (3, other), (3, other), (3, other), (5, late), (4, late), (None, base), (6, ""), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x", 1) for i, t in texts], SCHEMA).repartition(3)
+    kept = ngram_join.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
+        [(1, base), (2, clean), (3, other), (4, late), (None, base), (6, ""), (6, "")])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(120, 119), (7, 7)]
     out = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -203,14 +203,20 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_grams"), F.when(F.col("id").isNotNull(), own).alias("component"))
 
 
-def first_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """Rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
+def first_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
 
-    Rows without an id and empty texts stay.
+    Every row is grouped by its own text, also among rows that share an id; of
+    a row repeated in full one stays. Rows without an id and empty texts stay.
     """
-    groups = similar_groups(docs, id_col=id_col, **options)
-    dropped = groups.where(F.col(id_col) != F.col("component")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    # Numbers are written with the rows, since they would change if the rows were computed again.
+    own = F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_row", own), "numbered-documents")
+    groups = similar_groups(rows, id_col="_row", text_col=text_col, **options).where("_row is not null")
+    order = rows.select("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), "_row").alias("place"))
+    first = groups.join(order, "_row").groupBy("component").agg(F.min("place").alias("first")).select("first._row")
+    dropped = groups.select("_row").join(first, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
