@@ -243,6 +243,14 @@ def test_web_archive_round_trip(spark, tmp_path):
     assert got == want
 
 
+def test_repeated_pages_all_come_back(spark, tmp_path):
+    long = "<p>" + "x" * 120
+    pages = [(1, "u", long)] * 3 + [(2, "u", long)] * 2 + [(None, "v", "short")] * 2 + [(3, "u", "short")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = collections.Counter((r.page_id, r.payload_bytes, r.record_type) for r in warc.run_warc_round_trip(spark, str(tmp_path)).collect())
+    assert out == {(1, 123, "response"): 3, (2, 123, "revisit"): 2, (None, 5, "response"): 2, (3, 5, "response"): 1}
+
+
 def test_pieces_restore_every_text_and_score_best(docs, nothing):
     vocabulary = pieces.load_vocabulary(pieces.default_model())
     marked = docs.select("doc_id", "text", F.col("text").alias("ids"))

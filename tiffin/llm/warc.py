@@ -63,7 +63,7 @@ def write_captures(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     with the smallest id (then address) gets the response, the others revisit
     it. A NULL payload is empty. Pages without an id revisit, but are never
     referred to. Rows alike in id, address and payload get the same record
-    identifiers and are one capture when read.
+    identifiers and are one capture when read, with their number as ``copies``.
     """
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
@@ -101,7 +101,7 @@ def write_captures(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
              ("Content-Type", "application/http; msgtype=response")], F.concat(http, F.col("html")))),
         _record([("WARC-Type", "metadata"), ("WARC-Record-ID", _record_id("metadata", *key)), *about,
                  ("WARC-Concurrent-To", response_id), ("Content-Type", "application/warc-fields")],
-                F.concat(F.lit("page-id: "), F.coalesce("page_id", F.lit("")), F.lit("\r\n"))),
+                F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id"), F.lit("\r\n")), F.lit(""))),
     )
     (joined.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END).option("compression", codec)
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
@@ -200,8 +200,8 @@ def read_captures(spark: SparkSession, path: str, *, payload: bool = True) -> Da
 
     A response or revisit is joined with the request and metadata records that
     it names, or that name it, as concurrent. Missing ones are NULL; of
-    several of one kind the smallest identifier is taken, and records repeated
-    under one identifier count once. A revisit gets payload, size and digest
+    several of one kind the smallest identifier is taken. Responses or revisits
+    repeated under one identifier are one row, and ``copies`` is their number. A revisit gets payload, size and digest
     of the response it refers to (NULL if the archives lack it). ``original``
     is that response's metadata, for a response its own. ``payload=False`` leaves out the payload's
     bytes, but not its size and digest.
@@ -219,7 +219,8 @@ def read_captures(spark: SparkSession, path: str, *, payload: bool = True) -> Da
     ).withColumnRenamed("capture", "record_id")
     captures = (
         records.where(kept).groupBy("record_id")
-        .agg(*[F.first(c).alias(c) for c in ("type", "target_uri", "date", "refers_to", "head", "payload_bytes", "payload_digest", "payload")])
+        .agg(*[F.first(c).alias(c) for c in ("type", "target_uri", "date", "refers_to", "head", "payload_bytes", "payload_digest", "payload")],
+             F.count(F.lit(1)).cast("int").alias("copies"))
         .join(sides, "record_id", "left")
     )
     body = ("payload_bytes", "payload_digest", "payload")
@@ -230,17 +231,19 @@ def read_captures(spark: SparkSession, path: str, *, payload: bool = True) -> Da
     return joined.select(
         "record_id", "type", "target_uri", "date", "refers_to",
         F.struct("head", *[F.coalesce(c, f"original.{c}").alias(c) for c in body]).alias("response"),
-        "request", "metadata", F.col("original.metadata").alias("original"),
+        "request", "metadata", F.col("original.metadata").alias("original"), "copies",
     )
 
 
 def run_warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every crawled page, read the archives back and describe each page's capture."""
+    """Archive every crawled page, read the archives back and describe each page's capture, one row per page."""
     path = scratch_path(spark, "warc")
     pages = read(spark, root, "pages")
     write_captures(pages, path)
     page_id = lambda c: F.element_at(F.col(f"{c}.fields"), "page-id").cast(pages.schema["page_id"].dataType)
-    return read_captures(spark, path, payload=False).select(
+    captures = read_captures(spark, path, payload=False)
+    each = captures.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return each.select(
         page_id("metadata").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", page_id("original")).alias("refers_to"),
     )
