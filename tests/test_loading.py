@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tiffin.functions.expressions import pct_half_up
 from tiffin.plans import quality
+from tiffin.sources import csv_files
 from tiffin.sources.csv_files import CSV_FORMAT, import_csv_tables, read_csv
 from tiffin.sources.tables import RAW_SCHEMAS, read_table
 
@@ -32,6 +35,15 @@ def test_a_corrupt_file_is_reported(spark, tmp_path):
     assert quality.load_raw_tables(spark, str(tmp_path), ["cities"])[0].first().status == "skipped"
 
 
+def test_a_failed_job_is_no_missing_table(spark, tmp_path, monkeypatch):
+    failing = spark.range(3).where(F.raise_error(F.lit("out of memory, made up here")).isNull())
+    monkeypatch.setattr(quality, "read_table", lambda *a, **k: failing)
+    monkeypatch.setattr(csv_files, "read_csv", lambda *a: failing)
+    for load in (quality.load_raw_tables, csv_files.import_csv_tables):
+        with pytest.raises(PySparkException, match="made up here"):
+            load(spark, str(tmp_path), ["cities"])
+
+
 def test_omitted_column_takes_its_default(spark):
     partners = spark.createDataFrame([(1, "A")], "deliverypartnerid long, name string")
     assert quality.load_typed({"delivery_partners": partners})["delivery_partners"].first().completeddeliveries == 0

@@ -19,7 +19,7 @@ from tiffin.functions.expressions import is_hms, iso_day, parse_day, strip_text
 from tiffin.operators.cleaning import NUMBER_PATTERN, to_number
 from tiffin.plans.cleaning import CLEANERS
 from tiffin.sources.storage import publish, table_folder
-from tiffin.sources.tables import ORDERS, RAW_TABLES, read_table, with_position, RAW_SCHEMAS
+from tiffin.sources.tables import ORDERS, RAW_TABLES, is_unreadable, read_table, with_position, RAW_SCHEMAS
 
 # ---------------------------------------------------------------- schema rules
 
@@ -121,7 +121,7 @@ def load_raw_tables(spark: SparkSession, root: str, names: Sequence[str] = RAW_T
 
     Returns ``(status, tables)``: a status row per expected name, and the
     tables that loaded. A missing or unreadable table is reported as
-    'skipped', never fatal.
+    'skipped', never fatal. Any other failure is raised, so no sound table goes missing.
     """
     tables, rows = {}, []
     for name in names:
@@ -129,7 +129,9 @@ def load_raw_tables(spark: SparkSession, root: str, names: Sequence[str] = RAW_T
             df = read_table(spark, root, name, as_stored=True)
             rows.append((name, "loaded", df.count(), len(df.columns)))
             tables[name] = df
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
+            if not is_unreadable(spark, error):
+                raise
             rows.append((name, "skipped", None, None))
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint, column_count int"), tables
 

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.sources.tables import RAW_SCHEMAS, RAW_TABLES, standardize_columns
+from tiffin.sources.tables import RAW_SCHEMAS, RAW_TABLES, is_unreadable, standardize_columns
 
 # Settings that keep every character: quotes are doubled, outer white space stays, lines end in \n alone.
 CSV_FORMAT = {
@@ -66,8 +66,8 @@ def import_csv_tables(spark: SparkSession, folder: str, names: Sequence[str] = R
 
     The counts are (table_name, column_name, row_count, null_count,
     distinct_count, characters). A missing or unreadable table has its declared
-    columns with NULL counts, and the others still load. A file with headings
-    only has counts of 0.
+    columns with NULL counts, and the others still load. Any other failure is
+    raised. A file with headings only has counts of 0.
     """
     rows = []
     for name in names:
@@ -78,7 +78,9 @@ def import_csv_tables(spark: SparkSession, folder: str, names: Sequence[str] = R
             found = {r.column_name: r for r in column_counts(df, text).collect()}
             rows += [(name, c, *found[c][1:]) if c in found else (name, c, 0, 0, 0, 0 if c in text else None)
                      for c in df.columns if c != "_pos"]
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
+            if not is_unreadable(spark, error):
+                raise
             rows += [(name, c, None, None, None, None) for c in declared]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint, characters bigint")

@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +86,9 @@ RAW_SCHEMAS = {
     "traffic": "trafficid bigint, city string, date date, time string, trafficlevel string, averagespeed decimal(5,2)",
 }
 
+# Error conditions of missing paths, folders without data and damaged files.
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE")
+
 # Tables whose size does not grow with the data: safe to broadcast.
 FIXED_SIZE_TABLES = ("cities", "promotions", "weather")
 
@@ -134,5 +140,18 @@ def read_table(spark: SparkSession, root: str, name: str, *, position: bool = Fa
     return df.select(*columns, *others)
 
 
+def is_unreadable(spark: SparkSession, error: PySparkException | Py4JJavaError) -> bool:
+    """Whether a read failed for its files, missing or damaged, and not for lost executors, memory or the like."""
+    if isinstance(error, PySparkException):
+        conditions = [error.getCondition()]
+    else:
+        conditions, cause = [], error.java_exception
+        while cause is not None:
+            if is_instance_of(spark.sparkContext._gateway, cause, "org.apache.spark.SparkThrowable"):
+                conditions.append(cause.getCondition())
+            cause = cause.getCause()
+    return any((c or "").split(".")[0] in UNREADABLE for c in conditions)
+
+
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES, *, position: bool = False) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n, position=position) for n in names}
