@@ -48,6 +48,13 @@ def hms_hour(c) -> Column:
     return F.when(is_hms(s), F.substring(s, 1, 2).cast("int"))
 
 
+def clock_seconds(c) -> Column:
+    """Seconds since midnight of ``H:mm`` or ``HH:mm`` text, with or without ``:ss``; NULL for any other."""
+    s = col(c)
+    part = lambda i: F.coalesce(F.get(F.split(s, ":"), F.lit(i)).try_cast("int"), F.lit(0))
+    return F.when(s.rlike(r"^([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?\z"), 3600 * part(0) + 60 * part(1) + part(2))
+
+
 def strip_text(c) -> Column:
     """Remove leading and trailing white space, Unicode included."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

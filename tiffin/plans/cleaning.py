@@ -70,6 +70,13 @@ def restaurant_cities(raw: DataFrame) -> DataFrame:
     return strip_strings(canonicalize_text(df, "city", CITY_ALIASES)).select("restaurantid", "city")
 
 
+def restaurant_groups(raw: DataFrame) -> DataFrame:
+    """(restaurantid, city, cuisine) as the cleaned restaurants have them."""
+    df = dedupe_first(raw.select("restaurantid", "city", "cuisine", "_pos"), ["restaurantid"])
+    df = canonicalize_text(canonicalize_text(df, "cuisine"), "city", CITY_ALIASES)
+    return strip_strings(df).select("restaurantid", "city", "cuisine")
+
+
 def clean_orders(raw: DataFrame) -> DataFrame:
     """First row per order id, parsed dates, positive food cost, 1-180 minutes."""
     df = parse_dates(dedupe_first(raw, ["orderid"]), "orderdate")

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.expressions import hms_hour, parse_day
+from tiffin.functions.expressions import clock_seconds, hms_hour, parse_day
+from tiffin.operators.asof import with_last_event
 from tiffin.operators.keys import first_values, join_null_safe
+from tiffin.operators.places import distance_km, known_place
 from tiffin.operators.ranking import DEFAULT_ROWS_PER_BUCKET, Key, ranked
+from tiffin.plans.cleaning import restaurant_cities
 from tiffin.session import cut_lineage, fresh_output
 from tiffin.sources.tables import ORDERS, read_table
 
@@ -83,6 +86,25 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFram
                       "rainfall", "weathercondition", "trafficlevel")
 
 
+def traffic_at_order_time(orders: DataFrame, cities: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each order with the last traffic reading of its city when it was placed, never a later one.
+
+    ``cities`` is (restaurantid, city). Orders without a moment or a restaurant,
+    and those placed before the city's first reading, have no level and score 5.
+    """
+    moment = lambda day, time: F.unix_date(day).cast("long") * 86_400 + clock_seconds(time)
+    placed = orders.select("orderid", "restaurantid", moment(parse_day("orderdate"), "ordertime").alias("at")).join(cities, "restaurantid", "left")
+    readings = traffic.select("city", moment(F.col("date"), "time").alias("at"), "trafficid", "trafficlevel")
+    known = with_last_event(placed, readings, "city", "at", "trafficid", ["trafficlevel"])
+    return known.select("orderid", "trafficlevel", _lookup(TRAFFIC_SCORE, F.col("trafficlevel"), 5).alias("traffic_score"),
+                        (F.col("at") - F.col("event_at")).alias("reading_age_seconds"))
+
+
+def run_traffic_at_order_time(spark, root):
+    cities = restaurant_cities(read_table(spark, root, "restaurants", position=True))
+    return traffic_at_order_time(read_table(spark, root, ORDERS), cities, read_table(spark, root, "traffic"))
+
+
 # ---------------------------------------------------------------- feature groups
 
 
@@ -281,26 +303,14 @@ def run_restaurant_features(spark, root):
     )
 
 
-EARTH_RADIUS_KM = 6371.0
-
-
-def _distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> F.Column:
-    """Great-circle distance; NULL for a missing or impossible coordinate."""
-    valid = F.lit(True)
-    for lat, lon in ((lat1, lon1), (lat2, lon2)):
-        valid = valid & F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
-    a1, o1, a2, o2 = (F.radians(F.col(c).cast("double")) for c in (lat1, lon1, lat2, lon2))
-    half = F.pow(F.sin((a2 - a1) / 2), 2) + F.cos(a1) * F.cos(a2) * F.pow(F.sin((o2 - o1) / 2), 2)
-    return F.when(valid, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
-
-
 def distance_prep_features(orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Longest trip of each order and mean kitchen time of its restaurant.
 
     Trips shrink to one row per order and one per restaurant before the joins,
     so orders are neither repeated nor lost.
     """
-    km = _distance_km("pickuplatitude", "pickuplongitude", "droplatitude", "droplongitude")
+    pickup, drop = ("pickuplatitude", "pickuplongitude"), ("droplatitude", "droplongitude")
+    km = F.when(known_place(*pickup) & known_place(*drop), distance_km(*pickup, *drop))
     distance = trips.groupBy("orderid").agg(F.max(km).alias("distance_km"))
     kitchen = trips.groupBy("restaurantid").agg(F.avg("preparationminutes").alias("restaurant_prep_time"))
     return orders.select("orderid", "restaurantid").join(distance, "orderid", "left").join(

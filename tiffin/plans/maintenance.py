@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.expressions import mean_half_up
@@ -17,6 +17,7 @@ from tiffin.sources.storage import publish, table_folder
 from tiffin.sources.tables import ORDERS, read_table
 
 DEFAULT_REFRESHED_AT = "2025-01-01 00:00:00"
+CITY_SUMS = {"orders": "bigint", "paid": "bigint", "revenue": "decimal(28,2)", "timed": "bigint", "minutes": "bigint"}
 
 
 def city_kpis(restaurants: DataFrame, orders: DataFrame, refreshed_at=DEFAULT_REFRESHED_AT) -> DataFrame:
@@ -44,6 +45,35 @@ def refresh_city_kpis(restaurants: DataFrame, orders: DataFrame, table_dir: str,
     return publish(city_kpis(restaurants, orders, refreshed_at), table_dir)
 
 
+def city_sums(orders: DataFrame, cities: DataFrame) -> DataFrame:
+    """Sums per city that add up over any parts of the orders; ``cities`` is (restaurantid, city).
+
+    An order counts once, or as often as a column ``sign`` says: -1 takes it back.
+    """
+    sign = F.col("sign") if "sign" in orders.columns else F.lit(1)
+    given = lambda c: F.sum(F.when(F.col(c).isNotNull(), sign).otherwise(0))
+    total = lambda c, kind: F.sum(sign * F.col(c).cast(kind))
+    per_restaurant = orders.groupBy("restaurantid").agg(
+        F.sum(sign).alias("orders"), given("finalamount").alias("paid"), total("finalamount", "decimal(20,2)").alias("revenue"),
+        given("deliverytimeminutes").alias("timed"), total("deliverytimeminutes", "bigint").alias("minutes"))
+    sums = per_restaurant.join(cities, "restaurantid").groupBy("city")
+    return sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in CITY_SUMS.items()])
+
+
+def add_city_increment(sums: DataFrame, folder: str, number: int) -> None:
+    """Add the ``city_sums`` of new orders to the stored ones. Adding a ``number`` again changes nothing."""
+    sums.withColumn("increment", F.lit(number).cast("bigint")).write.mode("append").parquet(folder)
+
+
+def city_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and mean minutes per city from all stored increments."""
+    schema = ", ".join(["city string", *[f"{c} {kind}" for c, kind in CITY_SUMS.items()], "increment bigint"])
+    once = spark.read.schema(schema).parquet(folder).groupBy("increment", "city").agg(F.max(F.struct(*CITY_SUMS)).alias("s"))
+    total = once.groupBy("city").agg(*[F.sum(f"s.{c}").alias(c) for c in CITY_SUMS]).where("orders > 0")
+    return total.select("city", F.col("orders").alias("total_orders"), F.when(F.col("paid") > 0, F.col("revenue")).cast("decimal(20,2)").alias("total_revenue"),
+                        F.try_divide("minutes", "timed").alias("avg_delivery_time"))
+
+
 def customer_order_totals(customers: DataFrame, new_orders: DataFrame) -> DataFrame:
     """Each customer row's stored counter plus the new orders of its id, as an
     insert trigger would leave it; NULL stays NULL, unknown ids change nothing."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +63,39 @@ def written(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that a job writes between its steps.
+
+    They are removed when the job leaves the ``with`` block, so what it returns
+    must not read them. Only folders that this object made are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.paths = spark, fresh_output(spark, name), {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._delete(self.folder)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the table read back: computed once, however often it is used."""
+        path = f"{self.folder}/{len(self.paths)}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = (path, table)
+        return table
+
+    def remove(self, table: DataFrame) -> None:
+        """Remove a table that ``keep`` returned, once nothing reads it any more."""
+        self._delete(self.paths[id(table)][0])
+
+    def _delete(self, path: str) -> None:
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def cut_lineage(df):
     """Reliable checkpoint into the shared checkpoint folder.
 
