@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.components import connected_components
 from tiffin.operators.keys import first_rows
 from tiffin.operators.quantiles import histogram_quantiles, positional_quantiles
 from tiffin.operators.ranking import Key, neighbours, preceding_sums, ranked
+from tiffin.session import Scratch
+from tiffin.sources.storage import exists
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,11 @@ def test_first_rows_keeps_stored_first(spark):
                                "k bigint, s string, _pos bigint")
     got = sorted(((r.k if r.k is not None else -1), r.s) for r in first_rows(df, ["k"]).collect())
     assert got == [(-1, "y"), (1, "a"), (2, "c")]
+
+
+def test_components_of_chains_and_stars(spark):
+    edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(120, 119), (7, 7)]
+    with Scratch(spark, "components") as scratch:
+        out = connected_components(spark.createDataFrame(edges, "a long, b long"), scratch).collect()
+    assert {r.node: r.component for r in out} == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 121)}}
+    assert not exists(spark, scratch.folder)

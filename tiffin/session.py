@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,13 +55,30 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/tiffin/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query inside as soon as it has ended.
+
+    Otherwise they stay until the driver happens to collect garbage. Meant for
+    queries whose result is written or collected, so nothing reads them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def written(df, name: str):
     """Write ``df`` to a new folder and return the table read back.
 
     Later jobs see a plain scan with as many partitions as the data's size asks for.
     """
     path = fresh_output(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -82,7 +101,8 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the table read back: computed once, however often it is used."""
         path = f"{self.folder}/{len(self.paths)}"
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = (path, table)
         return table
