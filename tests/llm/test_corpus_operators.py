@@ -10,9 +10,10 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
-from tiffin.llm import (components, line_dedup, mixing, ngram_join, pieces, quality_rules, site_quality,
+from tiffin.llm import (line_dedup, mixing, ngram_join, pieces, quality_rules, site_quality,
                         spot_signatures, toxicity, url_filter, warc)
 
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -96,19 +97,14 @@ def test_rows_that_share_an_id_are_told_apart(spark):
     rng = random.Random(8)
     base, clean, other, late = (prose(rng, 60) for _ in range(4))
     texts = [(1, base), (2, base), (2, clean), (3, other), (3, other), (3, other), (5, late), (4, late), (None, base), (6, ""), (6, "")]
-    docs = spark.createDataFrame([(i, t, "en", "a", "x", 1) for i, t in texts], SCHEMA).repartition(3)
+    docs = spark.createDataFrame([(i, t, "en", "a", "x", 1) for i, t in texts], SCHEMA.replace("row string", "Row_Number string")).repartition(3)
     kept = ngram_join.first_of_each_group(docs)
+    assert {r["Row_Number"] for r in kept.collect()} == {"x"}
     assert kept.columns == docs.columns
     assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
         [(1, base), (2, clean), (3, other), (4, late), (None, base), (6, ""), (6, "")])
 
 
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(120, 119), (7, 7)]
-    out = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert {r.node: r.component for r in out} == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 121)}}
-
-
 def test_mix_reaches_its_targets(spark, nothing):
     rng = random.Random(2)
     made = [(i, prose(rng, rng.randrange(5, 40)), "en", rng.choice(["a", "a", "a", "b", "c", None]), "x", 1) for i in range(1500)]
@@ -178,6 +174,17 @@ def test_junk_does_not_become_the_norm_by_its_number(spark):
     assert {r.doc_id for r in out if r.kept} == set(range(60))
 
 
+def test_no_number_of_different_junk_texts_moves_a_reference(spark):
+    rng = random.Random(5)
+    normal = [(i, "The " + prose(rng, 80) + ".", "en", "a", "x", 1) for i in range(60)]
+    # Made-up junk of three kinds, five times as much as prose.
+    kinds = ["".join(rng.choice(letters) for _ in range(5)) for letters in ("#$%&*|0123456789", "ABCDEFGHIJ", "bcdfgxyz!?;") for _ in range(40)]
+    junk = [(100 + i, " ".join(rng.choice(kinds[i % 3 * 40:i % 3 * 40 + 40]) + str(rng.randrange(99)) for _ in range(60 + i % 50)), "en", "a", "x", 1)
+            for i in range(300)]
+    report = quality_rules.quality_report(spark.createDataFrame(normal + junk, SCHEMA)).collect()
+    assert {r.doc_id for r in report if r.kept} == set(range(60))
+
+
 def test_next_document_and_fingerprints(docs, rows, nothing, monkeypatch):
     monkeypatch.setattr(spot_signatures, "BUCKET_CHARS", 3000)
     out = {r.doc_id: r for r in spot_signatures.fingerprint_edits(docs).collect()}
@@ -251,21 +258,39 @@ def test_repeated_pages_all_come_back(spark, tmp_path):
     assert out == {(1, 123, "response"): 3, (2, 123, "revisit"): 2, (None, 5, "response"): 2, (3, 5, "response"): 1}
 
 
-def test_pieces_restore_every_text_and_score_best(docs, nothing):
+def test_pieces_restore_every_text(docs, nothing):
     vocabulary = pieces.load_vocabulary(pieces.default_model())
     marked = docs.select("doc_id", "text", F.col("text").alias("ids"))
     encoded = pieces.encode_texts(marked, vocabulary)
     decoded = pieces.decode_ids(encoded.select("row.doc_id", F.col("row.text").alias("was"), "ids"), vocabulary)
     assert decoded.where(~F.col("text").eqNullSafe(F.col("row.was"))).count() == 0
     assert pieces.encode_texts(nothing, vocabulary).count() == 0
-    encoder = pieces.Encoder(vocabulary)
-    score = {p: s for p, s in zip(vocabulary.pieces, vocabulary.scores) if not math.isnan(s)}
+
+
+def test_ids_are_those_of_the_model(rows):
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    encoder = pieces.Encoder(pieces.load_vocabulary(pieces.default_model()))
+    rng = random.Random(9)
+    # The mark that stands for a space is kept apart from spaces here, unlike in the library.
+    texts = [r[1] for r in rows if r[1] and pieces.SPACE not in r[1]]
+    texts += ["".join(rng.choice("aabeelnorst  \n.1é漢") for _ in range(200)) for _ in range(200)] + ["a" * 50, " " * 40 + "x", "!!!???" * 9]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text)
+
+
+def test_unigram_segmentations_score_best():
+    rng = random.Random(10)
+    score = {"".join(rng.choice("abc") for _ in range(rng.randrange(1, 5))): -rng.random() * 9 for _ in range(60)} | {"a": -5.0, "b": -6.0, "c": -7.0}
+    encoder = pieces.Encoder(pieces.Vocabulary(tuple(score), tuple(score.values()), (), 0))
 
     def best(text):
         return max([score.get(text, -math.inf)] + [score[text[:k]] + best(text[k:]) for k in range(1, len(text)) if text[:k] in score], default=0)
 
-    for word in ("▁bridge", "▁harbour", "%%%", "▁▁▁the"):
-        assert sum(vocabulary.scores[i] for i in encoder.segment(word)) == pytest.approx(best(word))
+    for _ in range(50):
+        word = "".join(rng.choice("abc") for _ in range(9))
+        ids = encoder.segment(word)
+        assert "".join(list(score)[i] for i in ids) == word
+        assert sum(list(score.values())[i] for i in ids) == pytest.approx(best(word))
 
 
 def test_toxic_words_are_learned_from_positives_alone(spark, nothing):

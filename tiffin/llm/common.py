@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.session import work_dir
+from tiffin.session import shuffles_removed, work_dir
 
 # ASCII white space: the separators of words, and what is stripped from lines.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -32,10 +32,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs a re-read instead of a recomputation.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of single keys for broadcast if it has at most ``rows``; a larger one is shuffled."""
+    return F.broadcast(keys) if keys.limit(rows + 1).count() <= rows else keys
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, UPPER, UPPER.lower())

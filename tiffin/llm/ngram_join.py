@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.common import read, stored
-from tiffin.llm.components import connected_components
+from tiffin.llm.common import broadcast_if_small, read, stored, unused_name
+from tiffin.operators.components import connected_components
+from tiffin.session import Scratch, shuffles_removed
 
 # Counters for the frequency of n-grams: they fix the order, not the result, and are sent to every task (16 MB).
 COUNTER_BITS = 22
@@ -83,9 +84,14 @@ def _add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
 
 
 def gram_counts(texts: DataFrame, n: int) -> np.ndarray:
-    """How many texts the n-grams of each counter are in, over all texts."""
-    chunks = texts.select("text").mapInArrow(_count_slots(n), "chunk int, counts binary")
-    total = chunks.groupBy("chunk").applyInArrow(_add_counts, "chunk int, counts binary").collect()
+    """How many texts the n-grams of each counter are in, over all texts.
+
+    A task hands on all its counters, so there are as many tasks as can run, not as many as the texts have parts.
+    """
+    spark = texts.sparkSession
+    chunks = texts.select("text").coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(_count_slots(n), "chunk int, counts binary")
+    with shuffles_removed(spark):
+        total = chunks.groupBy("chunk").applyInArrow(_add_counts, "chunk int, counts binary").collect()
     out = np.zeros((COUNTER_CHUNKS, (1 << COUNTER_BITS) // COUNTER_CHUNKS), np.int32)
     for row in total:
         out[row["chunk"]] = np.frombuffer(row["counts"], np.int32)
@@ -143,17 +149,20 @@ def _verify(n: int, percent: int):
     return verify
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (``a``, ``b``) that pass the suffix filter and are alike in their whole texts."""
     side = lambda s: sets.select(F.col("id").alias(s), F.struct("n", "parts").alias(f"set_{s}"))
     apart = F.aggregate(F.zip_with("set_a.parts", "set_b.parts", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     total = F.col("set_a.n") + F.col("set_b.n")
-    close = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
-        _enough((total - apart) / 2, F.col("set_a.n"), F.col("set_b.n"), percent)).select("a", "b").distinct()
-    text = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
-    both = stored(close, "candidates").join(text("a"), "a").join(text("b"), "b")
+    close = scratch.keep(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
+        _enough((total - apart) / 2, F.col("set_a.n"), F.col("set_b.n"), percent)).select("a", "b").distinct())
+    # Only texts that are part of a pair are shuffled.
+    needed = broadcast_if_small(scratch.keep(close.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    held = texts.join(needed, "id", "left_semi")
+    text = lambda s: held.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
+    both = close.join(text("a"), "a").join(text("b"), "b")
     id_type = sets.schema["id"].dataType.simpleString()
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(n, percent), f"a {id_type}, b {id_type}")
+    return scratch.keep(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(n, percent), f"a {id_type}, b {id_type}"))
 
 
 def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -171,52 +180,65 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     counts = spark.sparkContext.broadcast(gram_counts(texts, n))
     id_type = docs.schema[id_col].dataType.simpleString()
-    every = stored(texts.mapInArrow(
-        _describe_sets(n, percent, counts), f"id {id_type}, n long, mark binary, prefix array<long>, parts array<int>"), "gram-sets")
-    # Equal sets are one node, named by their smallest id.
-    first_set = F.min_by(F.struct("n", "prefix", "parts"), "id").alias("s")
-    sets = stored(every.where("n > 0 and id is not null").groupBy("mark").agg(F.min("id").alias("id"), first_set)
-                  .select("mark", "id", "s.*"), "distinct-sets")
-    postings = sets.select("id", "n", F.posexplode("prefix").alias("pos", "gram"))
-    pivots = postings.groupBy("gram").agg(F.min(F.struct("pos", "id", "n")).alias("pivot"), F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = stored(postings.join(pivots.drop("df"), "gram"), "shared-grams")
-
-    around = shared.select(F.struct("id", "n", "pos").alias("m"), F.col("pivot").alias("p")).where(
-        (F.col("m.id") != F.col("p.id")) & _may_link("m", "p", percent))
-    first = stored(_links(around.select(F.col("m.id").alias("a"), F.col("p.id").alias("b")), sets, texts, n, percent), "pivot-links")
-    groups = stored(connected_components(first), "pivot-groups")
-
-    group_of = groups.select(F.col("node").alias("id"), "component")
-    grouped = shared.join(group_of, "id", "left").join(
-        group_of.select(F.col("id").alias("pivot_id"), F.col("component").alias("pivot_group")), F.col("pivot.id") == F.col("pivot_id"), "left"
-    ).select("gram", "id", "n", "pos", F.coalesce("component", "id").alias("g"), F.coalesce("pivot_group", "pivot.id").alias("pivot_group"))
-    grouped = stored(grouped, "grouped-grams")
-    outside = grouped.where("g != pivot_group")
-    rest = outside.alias("x").join(grouped.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.g") != F.col("y.g"))
-                                   & ((F.col("x.id") < F.col("y.id")) | (F.col("y.g") == F.col("y.pivot_group"))) & _may_link("x", "y", percent))
-    pairs = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-    second = _links(pairs, sets, texts, n, percent)
-
-    component = connected_components(first.unionByName(second)).select(F.col("node").alias("top"), "component")
-    named = every.join(sets.select("mark", F.col("id").alias("top")), "mark", "left").join(component, "top", "left")
-    own = F.when(F.col("n") > 0, F.coalesce("component", "top")).otherwise(F.col("id"))
-    return named.select(F.col("id").alias(id_col), F.col("n").alias("n_grams"), F.when(F.col("id").isNotNull(), own).alias("component"))
+    with Scratch(spark, "near-duplicates") as scratch:
+        every = scratch.keep(texts.mapInArrow(
+            _describe_sets(n, percent, counts), f"id {id_type}, n long, mark binary, prefix array<long>, parts array<int>"))
+        # Equal sets are one node, named by their smallest id.
+        first_set = F.min_by(F.struct("n", "prefix", "parts"), "id").alias("s")
+        sets = scratch.keep(every.where("n > 0 and id is not null").groupBy("mark").agg(F.min("id").alias("id"), first_set)
+                            .select("mark", "id", "s.*"))
+        sizes = scratch.keep(every.select("id", "n", "mark"))
+        scratch.remove(every)
+        postings = sets.select("id", "n", F.posexplode("prefix").alias("pos", "gram"))
+        # Most n-grams of a prefix are in no other: they are dropped before postings meet.
+        pivots = scratch.keep(postings.groupBy("gram").agg(
+            F.min(F.struct("pos", "id", "n")).alias("pivot"), F.count(F.lit(1)).alias("df")).where("df > 1").drop("df"))
+        shared = scratch.keep(postings.join(broadcast_if_small(pivots.select("gram")), "gram", "left_semi").join(pivots, "gram"))
+        scratch.remove(pivots)
+
+        around = shared.select(F.struct("id", "n", "pos").alias("m"), F.col("pivot").alias("p")).where(
+            (F.col("m.id") != F.col("p.id")) & _may_link("m", "p", percent))
+        first = _links(around.select(F.col("m.id").alias("a"), F.col("p.id").alias("b")), sets, texts, n, percent, scratch)
+        groups = scratch.keep(connected_components(first, scratch))
+
+        group_of = groups.select(F.col("node").alias("id"), "component")
+        grouped = shared.join(group_of, "id", "left").join(
+            group_of.select(F.col("id").alias("pivot_id"), F.col("component").alias("pivot_group")), F.col("pivot.id") == F.col("pivot_id"), "left"
+        ).select("gram", "id", "n", "pos", F.coalesce("component", "id").alias("g"), F.coalesce("pivot_group", "pivot.id").alias("pivot_group"))
+        grouped = scratch.keep(grouped)
+        scratch.remove(shared)
+        outside = grouped.where("g != pivot_group")
+        rest = outside.alias("x").join(grouped.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.g") != F.col("y.g"))
+                                       & ((F.col("x.id") < F.col("y.id")) | (F.col("y.g") == F.col("y.pivot_group"))) & _may_link("x", "y", percent))
+        pairs = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+        second = _links(pairs, sets, texts, n, percent, scratch)
+
+        component = connected_components(first.unionByName(second), scratch).select(F.col("node").alias("top"), "component")
+        named = sizes.join(sets.select("mark", F.col("id").alias("top")), "mark", "left").join(component, "top", "left")
+        own = F.when(F.col("n") > 0, F.coalesce("component", "top")).otherwise(F.col("id"))
+        return stored(named.select(F.col("id").alias(id_col), F.col("n").alias("n_grams"), F.when(F.col("id").isNotNull(), own).alias("component")),
+                      "near-duplicate-groups")
 
 
 def first_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
 
-    Every row is grouped by its own text, also among rows that share an id; of
-    a row repeated in full one stays. Rows without an id and empty texts stay.
+    Where rows share an id, every row is grouped by its own text, and of a row
+    repeated in full one stays. Rows without an id and empty texts stay.
     """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count()
+    if ids.where("count > 1").isEmpty():
+        dropped = similar_groups(docs, id_col=id_col, text_col=text_col, **options).where(F.col("component") != F.col(id_col)).select(id_col)
+        return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*columns)
     # Numbers are written with the rows, since they would change if the rows were computed again.
-    own = F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())
-    rows = stored(docs.withColumn("_row", own), "numbered-documents")
-    groups = similar_groups(rows, id_col="_row", text_col=text_col, **options).where("_row is not null")
-    order = rows.select("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), "_row").alias("place"))
-    first = groups.join(order, "_row").groupBy("component").agg(F.min("place").alias("first")).select("first._row")
-    dropped = groups.select("_row").join(first, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = unused_name(docs, "row_number")
+    rows = stored(docs.withColumn(row, F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())), "numbered-documents")
+    groups = similar_groups(rows, id_col=row, text_col=text_col, **options).where(F.col(row).isNotNull())
+    order = rows.select(row, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(row).alias("row")).alias("place"))
+    first = groups.join(order, row).groupBy("component").agg(F.min("place").alias("first")).select(F.col("first.row").alias(row))
+    dropped = groups.select(row).join(first, row, "left_anti")
+    return rows.join(dropped, row, "left_anti").select(*columns)
 
 
 def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:

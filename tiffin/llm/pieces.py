@@ -6,6 +6,12 @@ output links), and each of them may improve the best score of that position:
 Viterbi search without a lattice. Characters outside the vocabulary become
 bytes where the vocabulary has byte pieces.
 
+In a unigram model every piece has a score of its own. A BPE model merges
+neighbours by rank instead, and a segmentation is the model's own exactly when
+it would leave every two neighbouring pieces apart. So there it is the step from
+one piece to the next that scores, nothing if the two stay apart and minus
+infinity if not, and the same single pass finds the model's ids.
+
 Text falls into chunks that no piece can span (a space only ever starts a
 piece), so chunks are segmented once and remembered, within a fixed budget.
 """
@@ -32,33 +38,33 @@ SPACE = "▁"
 # Stands for a SPACE character of the text itself; no valid text holds it.
 LITERAL_SPACE = "\udc81"
 UNKNOWN_PENALTY = 10.0
+UNKNOWN = -1
 # Scores this close are equal: the order of additions differs between segmentations.
 ROUNDING = 1e-9
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED_CHUNKS = 150_000
+REMEMBERED_NEIGHBOURS = 400_000
 ROWS_AT_ONCE = 500
 REMEMBERED_LENGTH = 64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces in id order with their log probabilities (NaN: never produced from text)."""
+    """Pieces in id order with their scores (NaN: never produced from text).
+
+    Scores are log probabilities or, with ``merges``, the order in which pieces are merged, highest first.
+    """
 
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
     byte_ids: tuple[int, ...]  # the piece of each byte value, or none
     unknown_id: int
     prefix_space: bool = True
+    merges: bool = False
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece model file whose text normalisation is the identity.
-
-    Unigram models carry log probabilities. BPE models carry the rank of each
-    merge instead; ranks are turned into log probabilities by Zipf's law
-    (Mandelbrot's form), so that the best segmentation prefers few, frequent
-    pieces. It may differ from replaying the merges, and decodes alike.
-    """
+    """Read a unigram or BPE SentencePiece model file whose text normalisation is the identity."""
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -71,14 +77,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(processor.get_piece_size())
     scores = [processor.get_score(i) for i in ids]
-    if model.trainer_spec.model_type == model.trainer_spec.BPE:
-        total = math.log(sum(1 / (r + 2.7) for r in ids))
-        scores = [-math.log(2.7 - s) - total for s in scores]
     special = [processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) for i in ids]
     bytes_ = {int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)}
     return Vocabulary(
         tuple(processor.id_to_piece(i) for i in ids), tuple(math.nan if x else s for s, x in zip(scores, special)),
-        tuple(bytes_[b] for b in range(256)) if len(bytes_) == 256 else (), processor.unk_id(), rules.add_dummy_prefix)
+        tuple(bytes_[b] for b in range(256)) if len(bytes_) == 256 else (), processor.unk_id(), rules.add_dummy_prefix,
+        model.trainer_spec.model_type == model.trainer_spec.BPE)
 
 
 class Encoder(dict):
@@ -90,9 +94,11 @@ class Encoder(dict):
         self.automaton = ahocorasick.Automaton()
         known = [(p, s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores)) if p and not math.isnan(s)]
         for piece, score, i in known:
-            self.automaton.add_word(piece, (len(piece), score, i))
+            self.automaton.add_word(piece, (len(piece), 0.0 if vocabulary.merges else score, i))
         if known:
             self.automaton.make_automaton()
+        self.ranks = {p: s for p, s, _ in known}
+        self.apart: dict[tuple[int, int], bool] = {}
         self.single = {p for p, _, _ in known if len(p) == 1}
         self.unknown_score = min((s for _, s, _ in known), default=0.0) - UNKNOWN_PENALTY
         joined = any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _, _ in known)
@@ -105,10 +111,32 @@ class Encoder(dict):
             return [self.vocabulary.unknown_id]
         return [self.vocabulary.byte_ids[b] for b in (SPACE if char == LITERAL_SPACE else char).encode("utf-8")]
 
+    def _merge(self, text: str) -> list[str]:
+        """What merging the best-ranked neighbours, leftmost first, makes of a short text."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self.ranks.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            top = max(ranks)
+            if top == -math.inf:
+                break
+            at = ranks.index(top)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Whether a BPE model leaves two neighbours as they are; at a start or an unknown character, whether it makes the piece."""
+        known = self.apart.get((before, piece))
+        if known is None:
+            if len(self.apart) >= REMEMBERED_NEIGHBOURS:
+                self.apart.clear()
+            parts = [self.vocabulary.pieces[i] for i in (before, piece) if i != UNKNOWN]
+            known = self.apart[before, piece] = self._merge("".join(parts)) == parts
+        return known
+
     def segment(self, chunk: str) -> list[int]:
         """Ids of the best-scoring segmentation; of equal ones, that with the longer last piece."""
-        n = len(chunk)
-        best, last = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
+        n, merges = len(chunk), self.vocabulary.merges
+        best, last = [0.0] + [-math.inf] * n, [(0, UNKNOWN)] * (n + 1)
         reached = 0 if not self.single.issuperset(chunk) else n
         for end, (length, score, i) in self.automaton.iter(chunk) if len(self.automaton) else ():
             end += 1
@@ -116,13 +144,13 @@ class Encoder(dict):
                 self._pass_unknown(chunk, best, last, reached, end)
                 reached = end
             total = best[end - length] + score
-            if total > best[end] + ROUNDING:
+            if total > best[end] + ROUNDING and (not merges or self._stay_apart(last[end - length][1], i)):
                 best[end], last[end] = total, (length, i)
         self._pass_unknown(chunk, best, last, reached, n)
         ids: list[int] = []
         while n:
             length, i = last[n]
-            if i >= 0:
+            if i != UNKNOWN:
                 ids.append(i)
             else:
                 ids.extend(reversed(self._unknown(chunk[n - 1])))
@@ -133,7 +161,7 @@ class Encoder(dict):
         """Score the positions after ``start`` up to ``end`` whose character is no piece of its own."""
         for at in range(start, end):
             if chunk[at] not in self.single:
-                best[at + 1], last[at + 1] = best[at] + self.unknown_score, (1, -1)
+                best[at + 1], last[at + 1] = best[at] + self.unknown_score, (1, UNKNOWN)
 
     def __missing__(self, chunk: str) -> bytes:
         ids = np.array(self.segment(chunk), np.int32).tobytes()

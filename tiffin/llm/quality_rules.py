@@ -3,11 +3,15 @@
 Two histograms describe a document: its characters by class, and how often
 the most common words of its language occur in it. Prose of one language has
 nearly the same shares in every document; shouting, tables, symbol noise and
-word lists do not. Each histogram is compared with the mean over the different
-histograms of the language by Jensen-Shannon distance, and a document too far
-from either reference is rejected. Copies share a histogram and count once in
-the mean, so a text does not become the norm by being repeated. Short texts are
-too noisy to compare and are left alone, as are languages without a word list.
+word lists do not. Each histogram is compared with a reference for the language
+by Jensen-Shannon distance, and a document too far from either reference is
+rejected. Short texts are too noisy to compare and are left alone, as are
+languages without a word list.
+
+References start from what is known of written prose and are then fitted to the
+corpus: each is the mean over the different histograms near that start. Junk lies
+far from it, so it moves no reference, however much of it there is, and a text
+does not become the norm by being repeated.
 
 Everything is worked out inside the row with built-in functions; only the
 histograms are shuffled, after copies are folded.
@@ -31,6 +35,11 @@ COMMON_WORDS = {
 }
 N_COMMON = 12
 N_CLASSES = 6
+# Prose in these languages: shares of upper-case letters, other letters, digits, white space, symbols and the rest.
+PROSE_CLASSES = (0.03, 0.78, 0.01, 0.16, 0.001, 0.019)
+# The most common word is about one in twenty, and the r-th about an r-th of that (Zipf's law).
+PROSE_WORDS = tuple(0.05 / r for r in range(1, N_COMMON + 1))
+PROSE = (PROSE_CLASSES, (*PROSE_WORDS, 1 - sum(PROSE_WORDS)))
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -152,27 +161,27 @@ def _per_language(lang: Column, values: dict[str, Column]) -> Column:
     return chosen
 
 
-def language_references(measured: DataFrame, min_words: int) -> dict[str, tuple]:
+def language_references(measured: DataFrame, limits: Divergence) -> dict[str, tuple]:
     """Mean class and common-word shares per listed language, over the different histograms of its texts.
 
-    ``measured`` has ``lang`` and the struct ``m``. Only texts of ``min_words``
-    words or more that pass the base rules take part. A language without such
-    a text has no entry.
+    ``measured`` has ``lang`` and the struct ``m``. Only texts long enough to
+    compare that pass the base rules and are within ``limits`` of common prose
+    take part. A language without such a text keeps common prose as its reference.
     """
-    m = F.col("m")
-    fit = measured.where(F.col("lang").isin(*COMMON_WORDS) & (m["n_words"] >= min_words) & ~base_failed(m))
+    m, lang = F.col("m"), F.col("lang")
+    start = dict.fromkeys(COMMON_WORDS, PROSE)
+    fit = measured.where((m["n_words"] >= limits.min_words) & lang.isin(*COMMON_WORDS) & ~base_failed(m)).where(
+        bound(distances(m, lang, start, limits.min_words), lambda far: typical(far, limits)))
     steps = lambda name: F.transform(m[name], lambda x: F.round(x * SHARE_STEPS).cast("short")).alias(name)
     different = fit.select("lang", steps("classes"), steps("common")).distinct()
     # Sums of whole steps are exact, so the order in which partial sums meet does not show.
     mean = lambda name, n: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name)
     means = different.groupBy("lang").agg(mean("classes", N_CLASSES), mean("common", N_COMMON + 1)).collect()
-    return {r.lang: ([x / SHARE_STEPS for x in r.classes], [x / SHARE_STEPS for x in r.common]) for r in means}
+    return start | {r.lang: ([x / SHARE_STEPS for x in r.classes], [x / SHARE_STEPS for x in r.common]) for r in means}
 
 
 def distances(m: Column, lang: Column, references: dict[str, tuple], min_words: int) -> Column:
     """Struct ``classes``, ``common`` of distances to the references of ``lang``; NULL where none apply."""
-    if not references:
-        return F.lit(None).cast("struct<classes:double,common:double>")
     reference = lambda i: _per_language(lang, {k: F.array(*map(F.lit, r[i])) for k, r in references.items()})
     return F.when((m["n_words"] >= min_words) & lang.isin(*references), F.struct(
         js_distance(m["classes"], reference(0)).alias("classes"), js_distance(m["common"], reference(1)).alias("common")))
@@ -199,7 +208,7 @@ def quality_report(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     measured = stored(docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), measures(F.col(text_col), F.col(lang_col)).alias("m"),
     ), "quality-measures")
-    far = distances(m, F.col("lang"), language_references(measured, limits.min_words), limits.min_words)
+    far = distances(m, F.col("lang"), language_references(measured, limits), limits.min_words)
     return measured.withColumn("far", far).select(
         F.col("id").alias(id_col), "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         base_failed(m).alias("base_failed"), (~base_failed(m) & typical(F.col("far"), limits)).alias("kept"),
@@ -219,7 +228,7 @@ def good_documents(docs: DataFrame, *, text_col: str = "text", lang_col: str = "
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(lang_col).alias("lang"),
         measures(F.col(text_col), F.col(lang_col)).alias("m"),
     ), "measured-documents")
-    far = distances(m, lang, language_references(measured, limits.min_words), limits.min_words)
+    far = distances(m, lang, language_references(measured, limits), limits.min_words)
     return measured.where(~base_failed(m) & bound(far, lambda x: typical(x, limits))).select("row.*")
 
 
