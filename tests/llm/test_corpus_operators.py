@@ -137,6 +137,23 @@ def test_mix_reaches_its_targets(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_equal_rows_meet_their_target_too(spark):
+    made = [(1, "ten words of a text that is repeated very often", "en", "a", "x", 1)] * 400 + [(i, prose(random.Random(i), 10), "en", "b", "x", 1) for i in range(2, 800)]
+    docs = spark.createDataFrame(made, SCHEMA).repartition(3)
+    totals = mixing.mix_sources(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 20 for r in totals.collect())
+    taken = mixing.mixed_documents(docs).groupBy("source").count().collect()
+    assert all(abs(10 * r["count"] - t.target) <= 100 for r in taken for t in totals.collect() if t.source == r.source)
+
+
+def test_longer_documents_have_higher_odds(spark):
+    made = [(i, " ".join(["word"] * (8 if i % 2 else 128)), "en", "ab"[i % 20 == 0], "x", 1) for i in range(4000)]
+    out = mixing.mix_sources(spark.createDataFrame(made, SCHEMA)).where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share"), F.first("target").alias("target"))
+    share = {r["size"]: r.share for r in out.collect()}
+    odds = lambda p: p / (1 - p)
+    assert 3 < odds(share[128]) / odds(share[8]) < 5.4
+
+
 def test_quality_measures_match_brute_force(docs, rows, nothing):
     for r in quality_rules.quality_report(docs).collect():
         text = rows[r.doc_id][1] or ""
@@ -208,6 +225,33 @@ def test_slight_likeness_is_reported(spark):
     assert all(0 < r.near_next < 0.1 for r in spot_signatures.fingerprint_edits(docs).collect())
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_similar_fingerprints_are_found(spark, nothing, least):
+    rng = random.Random(7)
+    # Made-up texts in families: cut short, edited and lengthened copies of a few.
+    texts = [None, "", "short"]
+    for _ in range(6):
+        base = [f"the {rng.choice(WORDS[3:])}{rng.randrange(30)}" for _ in range(60)]
+        texts += [" ".join(base[:n]) for n in (60, 60, 55, 45, 30, 12)] + [" ".join(base + ["the end"] * k + base[:k]) for k in (1, 9, 40)]
+        texts += [" ".join(f"the new{i}" if rng.random() < share else w for i, w in enumerate(base)) for share in (0.02, 0.1, 0.3)]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    sets = {r.doc_id: frozenset(r.s) for r in docs.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()}
+    classes = collections.defaultdict(list)
+    for i, s in sets.items():
+        classes[s].append(i)
+    expected = {(q, min(ids), len(ids)): len(sets[q] & s) / len(sets[q] | s) for q in sets if q % 3 == 0 for s, ids in classes.items()}
+    found = spot_signatures.find_similar(docs, docs.where("doc_id % 3 = 0"), least).collect()
+    assert {(r.query_id, r.id, r.copies): pytest.approx(r.likeness) for r in found} == {k: v for k, v in expected.items() if v >= least}
+    assert len(found) > 1.5 * len({r.query_id for r in found})
+    assert spot_signatures.find_similar(nothing, docs, least).count() == 0
+
+
+def test_sets_that_may_be_alike_are_in_neighbouring_partitions(spark):
+    sizes = spark.range(1, 3000).select("id", spot_signatures.length_partition(F.col("id"), 0.5).alias("p"))
+    parts = {r.id: r.p for r in sizes.collect()}
+    assert all(parts[2 * a] == parts[a] + 1 for a in range(1, 1499)) and parts[2999] - parts[1] == 11
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "example.org", "/es/ok"), ("block", "com", "/de/")]
     urls = ["https://WWW.example.org/es/1?q", "http://example.org/es/ok/2#x", "http://notexample.org/es/1", "http://a.b.com/de/",

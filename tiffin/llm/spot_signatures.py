@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.common import bound, read
+from tiffin.llm.common import bound, read, stored
 
 # Function words of English, German, French and Spanish.
 ANCHORS = (
@@ -57,7 +57,8 @@ def signatures(text: Column) -> Column:
 
 def length_partition(size: Column, min_likeness: float) -> Column:
     """Partition of a set by its size; sets alike by ``min_likeness`` are in the same or in neighbouring ones."""
-    return F.floor(F.log(size.cast("double")) / math.log(1 / min_likeness)).cast("int")
+    # The margin keeps sizes that are exact powers from falling on either side by rounding.
+    return F.floor(F.log(size.cast("double")) / math.log(1 / min_likeness) + 1e-9).cast("int")
 
 
 def likeness(a: Column, b: Column, min_likeness: float = 0.0) -> Column:
@@ -75,6 +76,37 @@ def likeness(a: Column, b: Column, min_likeness: float = 0.0) -> Column:
     return F.when(near & sizes, exact).otherwise(F.lit(0.0))
 
 
+def find_similar(docs: DataFrame, queries: DataFrame, min_likeness: float = 0.8, *, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """Documents whose signature sets are alike by ``min_likeness`` to those of ``queries``, rows with the same two columns.
+
+    Returns ``query_id``, ``id`` and ``likeness``. Documents with equal sets are
+    one row, with the smallest of their ids and their number as ``copies``; a
+    query finds itself if it is among them. A set that is alike enough shares
+    one of a query's few rarest signatures and lies in the same or in a
+    neighbouring length partition, and both together are the key of the join.
+    NULL texts are empty and alike to each other. Rows without an id are left
+    out, and queries must not share one.
+    """
+    def sets(rows: DataFrame) -> DataFrame:
+        own = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), signatures(F.col(text_col)).alias("sigs"))
+        return own.withColumn("part", length_partition(F.size("sigs"), min_likeness))
+
+    held = stored(sets(docs).groupBy("sigs", "part").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "signature-sets")
+    asked = stored(sets(queries), "signature-queries")
+    postings = held.select("id", "part", F.explode("sigs").alias("sig"))
+    frequency = postings.groupBy("sig").agg(F.count(F.lit(1)).alias("df"))
+    rarest_first = asked.select("id", "part", F.explode("sigs").alias("sig")).join(frequency, "sig", "left").groupBy("id", "part").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "sig"))).alias("s"))
+    enough = F.size("s") - F.ceil(F.size("s") * min_likeness - 1e-9).cast("int") + 1
+    keys = rarest_first.select(F.col("id").alias("query_id"), F.explode(F.slice("s", F.lit(1), enough)["sig"]).alias("sig"),
+                               F.array(F.col("part") - 1, F.col("part"), F.col("part") + 1).alias("parts"))
+    keys = keys.select("query_id", "sig", F.explode("parts").alias("part"))
+    pairs = keys.join(postings, ["part", "sig"]).select("query_id", "id").distinct()
+    both = pairs.join(asked.select(F.col("id").alias("query_id"), F.col("sigs").alias("own")), "query_id").join(held, "id")
+    return both.select("query_id", "id", likeness(F.col("own"), F.col("sigs"), min_likeness).alias("likeness"), "copies").where("likeness > 0")
+
+
 def fingerprint(sigs: Column) -> Column:
     """A signature set as text: its hashes in order, separated by spaces."""
     return F.array_join(sigs.cast("array<string>"), " ")
