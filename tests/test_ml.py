@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
@@ -106,6 +108,10 @@ def test_delivery_models_beat_the_mean_and_reload(spark, tmp_path):
     assert first.count() == frame.count()
     assert first.where(F.col("predicted_minutes").isNull() | F.isnan("predicted_minutes")).count() == 0
     assert first.exceptAll(second).count() == 0
+    # The saved pipeline needs nothing beside it, wherever it is.
+    shutil.copytree(f"{out}/pipeline", tmp_path / "elsewhere")
+    alone = PipelineModel.load(str(tmp_path / "elsewhere")).transform(frame.drop("deliverytimeminutes")).select("orderid", "prediction")
+    assert alone.exceptAll(first).count() == 0
     test = frame.where("split = 'test' AND deliverytimeminutes IS NOT NULL")
     mean = frame.where("split = 'train'").agg(F.avg("deliverytimeminutes")).first()[0]
     scored = test.join(first, "orderid")

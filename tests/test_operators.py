@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.components import connected_components
 from tiffin.operators.keys import first_rows
 from tiffin.operators.quantiles import histogram_quantiles, positional_quantiles
-from tiffin.operators.ranking import Key, neighbours, preceding_sums, ranked
+from tiffin.operators.ranking import Key, bucketed, neighbours, preceding_sums, ranked
 from tiffin.session import Scratch
 from tiffin.sources.storage import exists
 
@@ -90,3 +90,12 @@ def test_components_of_chains_and_stars(spark):
         out = connected_components(spark.createDataFrame(edges, "a long, b long"), scratch).collect()
     assert {r.node: r.component for r in out} == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 121)}}
     assert not exists(spark, scratch.folder)
+
+
+def test_extreme_and_frequent_values_leave_no_full_bucket(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") == 0, 1e12).when(F.col("id") % 3 == 0, 7.0).otherwise(F.col("id") / 7).alias("v"))
+    distinct = bucketed(rows.groupBy("v").count(), [], Key("v"), 100)
+    assert distinct.groupBy("__b").count().agg(F.max("count")).first()[0] < 1500
+    got = positional_quantiles(rows, [], "v", {"q": 0.5, "top": 1.0}, rows_per_bucket=100).first()
+    values = np.array([r.v for r in rows.collect()])
+    assert (got.n, got.q, got.top) == (len(values), pytest.approx(np.quantile(values, 0.5)), 1e12)

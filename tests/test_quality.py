@@ -171,3 +171,12 @@ def test_typed_load_rounds_and_defaults(spark):
     raw = spark.createDataFrame([(1, "29.0"), (2, " 41"), (3, "NA")], "customerid bigint, age string")
     typed = quality.load_typed({"customers": raw})["customers"]
     assert [(r.age, r.totalorders) for r in typed.orderBy("customerid").collect()] == [(29, 0), (41, 0), (None, 0)]
+
+
+def test_a_refused_row_takes_none_of_its_keys(spark, tmp_path):
+    names = [(1, "A"), (2, "A"), (2, "B"), (3, "B"), (3, "C"), (4, None), (1, "D"), (5, "D")]
+    rows = [(i, c, 10, "r", 1.0, "s", ("f", n)) for n, (i, c) in enumerate(names)]
+    cities = spark.createDataFrame(rows, "cityid long, city string, population long, region string, averageincome double, state string, "
+                                         "_pos struct<file: string, row: int>")
+    marked = quality.split_valid({"cities": cities}, str(tmp_path))["cities"]
+    assert {(r.cityid, r.city) for r in quality.accepted_rows(marked).collect()} == {(1, "A"), (2, "B"), (3, "C"), (5, "D")}

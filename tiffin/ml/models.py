@@ -1,8 +1,8 @@
 """Delivery-time and churn models with MLlib.
 
-Each model is one ``Pipeline``: mean imputation fitted on training rows, a
-vector assembler (plus scaling for the linear models) and the estimator, so
-saving the winner saves its preprocessing too. The frame is written once, and
+Each model is one ``Pipeline``: averages of the target and mean imputation
+fitted on training rows, a vector assembler (plus scaling for the linear models)
+and the estimator, so the saved winner needs nothing beside it. The frame is written once, and
 estimators that share a preprocessing also share its cached vectors.
 """
 
@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,8 +48,11 @@ MIN_FOREST_TASKS = 8
 
 DELIVERY_MODELS = ("linear", "tree", "forest", "boosting")
 CHURN_MODELS = ("logistic", "tree", "forest", "boosting")
-# Features whose value is an average of the delivery-time target itself.
-TARGET_AVERAGES = ("partner_avg_delivery_time", "delivery_efficiency")
+# Features whose value is an average of the delivery-time target itself, from averages learned on training rows.
+TARGET_AVERAGES = {
+    "partner_avg_delivery_time": "_partner_mean",
+    "delivery_efficiency": "CASE WHEN _city_mean != 0 THEN _partner_mean / _city_mean ELSE 1.0 END",
+}
 
 
 def _prep_stages(features: list[str], scale: bool) -> list:
@@ -126,22 +129,18 @@ def delivery_frame(spark: SparkSession, root: str) -> DataFrame:
     return train_test_split(engineer_all_features(cut_lineage(enriched)), "orderid")
 
 
-def training_target_averages(frame: DataFrame, label: str = "deliverytimeminutes") -> dict[str, DataFrame]:
-    """Partner and city means of the target over training rows only."""
-    train = frame.where(F.col("split") == "train")
-    m = F.col(label).cast("double")
-    return {
-        "partner": train.groupBy("deliverypartnerid").agg(F.avg(m).alias("partner_avg_delivery_time")),
-        "city": train.where(F.col("restaurant_city").isNotNull()).groupBy("restaurant_city").agg(F.avg(m).alias("_city_mean")),
-    }
-
+def target_average_stages(label: str) -> list:
+    """Stages that replace the target-average features by averages of ``label`` over the rows they are fitted on.
 
-def apply_target_averages(frame: DataFrame, means: dict[str, DataFrame]) -> DataFrame:
-    """Replace the target-average features with values learned on training rows."""
-    out = frame.drop(*TARGET_AVERAGES).join(means["partner"], "deliverypartnerid", "left").join(
-        means["city"], "restaurant_city", "left")
-    ratio = F.when(F.col("_city_mean") != 0, F.col("partner_avg_delivery_time") / F.col("_city_mean"))
-    return out.withColumn("delivery_efficiency", F.coalesce(ratio, F.lit(1.0))).drop("_city_mean")
+    Partners and cities without such a row get the average of all.
+    """
+    replaced = ", ".join(f"{value} AS {name}" for name, value in TARGET_AVERAGES.items())
+    return [
+        StringIndexer(inputCol="restaurant_city", outputCol="_city", handleInvalid="keep"),
+        TargetEncoder(inputCols=["deliverypartnerid", "_city"], outputCols=["_partner_mean", "_city_mean"], labelCol=label,
+                      targetType="continuous", handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT * EXCEPT (_city, _partner_mean, _city_mean, {', '.join(TARGET_AVERAGES)}), {replaced} FROM __THIS__"),
+    ]
 
 
 def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "deliverytimeminutes",
@@ -149,17 +148,16 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
     """Fit four regressors on the training rows, score the test rows, save the
     best by R^2 (first listed on ties) with its preprocessing, and return
     (model, mae, mse, rmse, r2, test_rows, is_winner)."""
-    means = training_target_averages(frame, label)
-    for name, df in means.items():
-        df.write.parquet(f"{out_dir}/target_means/{name}")
-    data = apply_target_averages(frame, means).where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
+    labelled = frame.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
+    averages = Pipeline(stages=target_average_stages(label)).fit(labelled.where(F.col("split") == "train"))
+    data = averages.transform(labelled)
     features = numeric_features(data, label)
     data = written(data.select("split", label, *features), "delivery-frame")
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     fitted = _fit_pipelines(train, features, delivery_estimators(label, trees, depth, rounds, TREE_MEMORY_MB), "linear", [label])
     rows = {name: regression_metrics(model.transform(test), label, "prediction").first() for name, model in fitted.items()}
     winner = max(DELIVERY_MODELS, key=lambda n: (rows[n].r2 if rows[n].r2 is not None else float("-inf"), -DELIVERY_MODELS.index(n)))
-    fitted[winner].save(f"{out_dir}/pipeline")
+    PipelineModel(stages=[*averages.stages, *fitted[winner].stages]).save(f"{out_dir}/pipeline")
     metrics = frame.sparkSession.createDataFrame(
         [(n, rows[n].mae, rows[n].mse, rows[n].rmse, rows[n].r2, rows[n].n, int(n == winner)) for n in DELIVERY_MODELS],
         "model string, mae double, mse double, rmse double, r2 double, test_rows bigint, is_winner int",
@@ -169,12 +167,8 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
 
 
 def predict_delivery(model_dir: str, frame: DataFrame) -> DataFrame:
-    """Load the saved delivery pipeline and its training target averages and
-    predict minutes for every row of ``frame`` (featured cleaned orders)."""
-    spark = frame.sparkSession
-    means = {n: spark.read.parquet(f"{model_dir}/target_means/{n}") for n in ("partner", "city")}
-    model = PipelineModel.load(f"{model_dir}/pipeline")
-    scored = model.transform(apply_target_averages(frame, means))
+    """Load the saved delivery pipeline and predict minutes for every row of ``frame`` (featured cleaned orders)."""
+    scored = PipelineModel.load(f"{model_dir}/pipeline").transform(frame)
     return scored.select("orderid", F.col("prediction").cast("double").alias("predicted_minutes"))
 
 
@@ -210,7 +204,8 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
                        trees: int = 100, depth: int = 15, rounds: int = 100) -> DataFrame:
     """Fit four classifiers, score the stratified test rows, save the best by
     F1 of class 1 (first listed on ties), and return per-model metrics."""
-    data = with_class_weights(frame.withColumn(label, F.col(label).cast("double")), label)
+    data = frame.withColumn(label, F.col(label).cast("double"))
+    data = with_class_weights(data, label, data.where(F.col("split") == "train"))
     features = numeric_features(data, label, exclude=("weight", "days_inactive"))
     data = written(data.select("split", label, "weight", *features), "churn-frame")
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
@@ -250,7 +245,8 @@ def feature_importance(model_dir: str, task: str, top: int | None = None) -> Dat
     last = model.stages[-1]
     if not hasattr(last, "featureImportances"):
         return None
-    names = [c[len("_f_"):] for c in model.stages[1].getInputCols()]
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    names = [c[len("_f_"):] for c in assembler.getInputCols()]
     spark = SparkSession.getActiveSession()
     values = last.featureImportances.toArray().tolist()
     df = spark.createDataFrame([(task, n, float(v)) for n, v in zip(names, values)], "task string, feature string, importance double")

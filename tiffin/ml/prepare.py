@@ -39,10 +39,10 @@ def class_balance(labels: DataFrame, label: str = "churn") -> DataFrame:
     )
 
 
-def with_class_weights(df: DataFrame, label: str, weight: str = "weight") -> DataFrame:
-    """Attach balanced class weights (a two-row table, broadcast)."""
-    w = class_balance(df, label).select(F.col("label").alias("_l"), F.col("weight").alias(weight))
-    return df.join(F.broadcast(w), F.col(label) == F.col("_l")).drop("_l")
+def with_class_weights(df: DataFrame, label: str, counted: DataFrame, weight: str = "weight") -> DataFrame:
+    """Attach the class weights that balance the rows of ``counted`` (a two-row table, broadcast)."""
+    w = class_balance(counted, label).select(F.col("label").alias("_l"), F.col("weight").alias(weight))
+    return df.join(F.broadcast(w), F.col(label) == F.col("_l"), "left").drop("_l")
 
 
 def unit_hash(key: str, seed: int = SEED) -> F.Column:

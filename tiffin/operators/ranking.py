@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(g).orderBy(k)`` sorts each group ``g`` inside a
 single task, and with no ``g`` the whole table. ``ranked`` first cuts every
-group into buckets of about ``rows_per_bucket`` rows by the value range of the
-leading sort key, numbers rows inside each (group, bucket), then adds the
-counts of all earlier buckets of the group. Equal leading keys always share a
+group into buckets of about ``rows_per_bucket`` rows by the leading sort key,
+numbers rows inside each (group, bucket), then adds the counts of all earlier
+buckets of the group. Buckets follow estimated quantiles, so a few extreme
+values do not push all others into one. Equal leading keys always share a
 bucket, so ranks and dense ranks stay exact; only the small per-bucket table
 is ordered per group.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from tiffin.operators.keys import join_null_safe
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Ranges of about equally many rows that a group is cut into first; each is then cut by equal widths.
+RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -60,24 +63,26 @@ def _numeric_value(df: DataFrame, key: Key) -> Column | None:
     return -v if key.desc else v
 
 
-def _bucketed(df: DataFrame, part: list[str], lead: Key, rows_per_bucket: int) -> DataFrame:
+def bucketed(df: DataFrame, part: list[str], lead: Key, rows_per_bucket: int) -> DataFrame:
     """Add ``__b``: the value range of the leading sort key that a row of its group falls in."""
     value = _numeric_value(df, lead)
     if value is None:
         return df.withColumn("__b", F.lit(0))
-    stats = df.groupBy(*part).agg(
-        F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n")
-    )
+    cuts = F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 1000)
+    stats = df.groupBy(*part).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n"), cuts.alias("__cuts"))
     if not part:
         stats = F.broadcast(stats)
-    nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("int")
-    null_bucket = F.lit(-1) if lead.nulls_go_first else nb
+    # One range has this many buckets; a group that fits into one bucket is not cut at all.
+    each = F.ceil(F.col("__n") / F.lit(rows_per_bucket * RANGES)).cast("int")
+    below = F.size(F.filter("__cuts", lambda c: c < value))
+    low, high = F.coalesce(F.get("__cuts", below - 1), F.col("__lo")), F.coalesce(F.get("__cuts", below), F.col("__hi"))
+    inside = F.when(high > low, F.least(F.floor((value - low) / (high - low) * each), each - 1)).otherwise(0)
     bucket = (
-        F.when(value.isNull(), null_bucket)
-        .when(F.col("__hi") == F.col("__lo"), F.lit(0))
-        .otherwise(F.least(F.floor((value - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb).cast("int"), nb - 1))
+        F.when(value.isNull(), F.lit(-1) if lead.nulls_go_first else F.greatest(each, F.lit(1)) * RANGES)
+        .when(F.col("__n") <= rows_per_bucket, F.lit(0))
+        .otherwise(below * each + inside)
     )
-    return join_null_safe(df, stats, part).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
+    return join_null_safe(df, stats, part).withColumn("__b", bucket.cast("int")).drop("__lo", "__hi", "__n", "__cuts")
 
 
 def ranked(
@@ -105,7 +110,7 @@ def ranked(
     """
     part = list(partition_by)
     keys = _keys(order_by)
-    rows = _bucketed(df, part, keys[0], rows_per_bucket) if bucket is None else df.withColumn("__b", bucket)
+    rows = bucketed(df, part, keys[0], rows_per_bucket) if bucket is None else df.withColumn("__b", bucket)
     tie_keys = keys[: rank_by or len(keys)]
     window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys])
     tie_window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in tie_keys])
@@ -150,7 +155,7 @@ def neighbours(
     window = Window.partitionBy(*part, "__b").orderBy(*[k.sort_expr() for k in keys])
     # Values travel in structs, so a NULL value differs from a missing row.
     item = F.struct(F.col(value).alias("v"))
-    local = _bucketed(df, part, keys[0], rows_per_bucket).select(
+    local = bucketed(df, part, keys[0], rows_per_bucket).select(
         "*", F.lag(item).over(window).alias("__prev"), F.lead(item).over(window).alias("__next"))
     edges = local.groupBy(*part, "__b").agg(
         F.max(F.when(F.col("__prev").isNull(), item)).alias("__first"), F.max(F.when(F.col("__next").isNull(), item)).alias("__last"))
@@ -177,13 +182,7 @@ def preceding_sums(df: DataFrame, order_col: str, sums: Sequence[str],
     the global order of the numeric ``order_col`` (which must be unique per
     row, as in a histogram). Added as ``<name>_before``; computed per value
     range bucket plus the totals of earlier buckets, never in one task."""
-    value = F.col(order_col).cast("double")
-    stats = F.broadcast(df.agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__n")))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket))).cast("int")
-    bucket = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
-        F.least(F.floor((value - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nb).cast("int"), nb - 1)
-    )
-    b = df.crossJoin(stats).withColumn("__b", bucket).drop("__lo", "__hi", "__n")
+    b = bucketed(df, [], Key(order_col), rows_per_bucket)
     inside = Window.partitionBy("__b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = b.select("*", *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"__in_{s}") for s in sums])
     per_bucket = b.groupBy("__b").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])

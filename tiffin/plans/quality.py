@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tiffin.functions.expressions import is_hms, iso_day, parse_day, strip_text
 from tiffin.operators.cleaning import NUMBER_PATTERN, to_number
 from tiffin.plans.cleaning import CLEANERS
+from tiffin.session import written
 from tiffin.sources.storage import publish, table_folder
 from tiffin.sources.tables import ORDERS, RAW_TABLES, is_unreadable, read_table, with_position, RAW_SCHEMAS
 
@@ -355,6 +356,31 @@ def _row_reasons(name: str, df: DataFrame) -> list[F.Column]:
     return reasons
 
 
+def _key_holders(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_pos`` and ``keys`` of the rows that take their keys when rows are loaded in stored order.
+
+    A row is refused if one of its keys is taken, and then takes none itself. In
+    each round the rows that come first for all of their keys take them, and rows
+    that share a key with those are out. One key needs one round; only tables of
+    a fixed size have more.
+    """
+    if len(keys) == 1:
+        return valid.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.min("_pos").alias("_pos"))
+    rest, holders = written(valid.select("_pos", *keys), "keyed-rows"), []
+    while not rest.isEmpty():
+        first = rest
+        for key in keys:
+            lead = rest.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_pos").alias("_lead"))
+            first = first.join(lead, key, "left").where(F.col("_lead").isNull() | (F.col("_lead") == F.col("_pos"))).drop("_lead")
+        first = written(first.select("_pos", *keys), "key-holders")
+        holders.append(first)
+        for key in keys:
+            rest = rest.join(first.select(key), key, "left_anti")
+        # Rows without any key never leave by a match.
+        rest = written(rest.join(first.select("_pos"), "_pos", "left_anti").select("_pos", *keys), "keyed-rows")
+    return _union(holders) if holders else rest
+
+
 def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
                 rules: Mapping[str, Sequence[F.Column]] | None = None) -> dict[str, DataFrame]:
     """Mark every row as accepted or rejected, parents first, and publish each
@@ -382,8 +408,10 @@ def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
             reasons.append(F.when(F.col(ccol).isNotNull() & F.col(f"_ok_{ccol}").isNull(), F.lit(f"{ccol}:fk")))
         df = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
         # A key is taken by the first row that is valid otherwise, not by one that was refused itself.
-        for key in [PRIMARY_KEYS[name]] + UNIQUE.get(name, []):
-            first = df.where(F.col(key).isNotNull() & (F.size("reasons") == 0)).groupBy(key).agg(F.min("_pos").alias("_first"))
+        keys = [PRIMARY_KEYS[name]] + UNIQUE.get(name, [])
+        holders = _key_holders(df.where(F.size("reasons") == 0), keys)
+        for key in keys:
+            first = holders.where(F.col(key).isNotNull()).select(key, F.col("_pos").alias("_first"))
             taken = F.when(F.col("_pos") > F.col("_first"), F.array(F.lit(f"{key}:duplicate"))).otherwise(F.array().cast("array<string>"))
             df = df.join(first, key, "left").withColumn("reasons", F.concat("reasons", taken)).drop("_first")
         status = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected")
