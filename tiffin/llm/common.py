@@ -37,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, rows: int = 250_000) -> DataFrame:
     """Mark a stored table of single keys for broadcast if it has at most ``rows``; a larger one is shuffled."""
     return F.broadcast(keys) if keys.limit(rows + 1).count() <= rows else keys
 

@@ -18,9 +18,11 @@ piece), so chunks are segmented once and remembered, within a fixed budget.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,11 +96,12 @@ class Encoder(dict):
         self.automaton = ahocorasick.Automaton()
         known = [(p, s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores)) if p and not math.isnan(s)]
         for piece, score, i in known:
-            self.automaton.add_word(piece, (len(piece), 0.0 if vocabulary.merges else score, i))
+            # With each piece goes what is known of the pieces before it: whether the two stay apart.
+            self.automaton.add_word(piece, (len(piece), score, i, {None: False}))
         if known:
             self.automaton.make_automaton()
         self.ranks = {p: s for p, s, _ in known}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.neighbours = 0
         self.single = {p for p, _, _ in known if len(p) == 1}
         self.unknown_score = min((s for _, s, _ in known), default=0.0) - UNKNOWN_PENALTY
         joined = any(re.search(f"[^{SPACE}]{SPACE}", p) for p, _, _ in known)
@@ -123,28 +126,57 @@ class Encoder(dict):
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stay_apart(self, before: int, piece: int) -> bool:
-        """Whether a BPE model leaves two neighbours as they are; at a start or an unknown character, whether it makes the piece."""
-        known = self.apart.get((before, piece))
-        if known is None:
-            if len(self.apart) >= REMEMBERED_NEIGHBOURS:
-                self.apart.clear()
-            parts = [self.vocabulary.pieces[i] for i in (before, piece) if i != UNKNOWN]
-            known = self.apart[before, piece] = self._merge("".join(parts)) == parts
-        return known
+    def _stay_apart(self, before: int, piece: int, known: dict) -> bool:
+        """Whether a BPE model leaves two neighbours as they are; at the start, whether it makes the piece."""
+        if self.neighbours >= REMEMBERED_NEIGHBOURS:
+            self.neighbours = 0
+            for *_, others in self.automaton.values():
+                others.clear()
+                others[None] = False
+        self.neighbours += 1
+        parts = [self.vocabulary.pieces[i] for i in (before, piece) if i != UNKNOWN]
+        known[before] = self._merge("".join(parts)) == parts
+        return known[before]
+
+    def _merged(self, chunk: str) -> list[int]:
+        """A BPE model's ids of characters it knows: at each position exactly one piece stays apart from the one before."""
+        n = len(chunk)
+        last: list[int | None] = [UNKNOWN] + [None] * n
+        lengths = [0] * (n + 1)
+        for end, (length, _, i, known) in self.automaton.iter(chunk):
+            end += 1
+            if last[end] is None:
+                before = last[end - length]
+                apart = known.get(before)
+                if apart or apart is None and self._stay_apart(before, i, known):
+                    last[end], lengths[end] = i, length
+        ids = []
+        while n:
+            ids.append(last[n])
+            n -= lengths[n]
+        return ids[::-1]
 
     def segment(self, chunk: str) -> list[int]:
+        """Ids of the segmentation that the model gives."""
+        if not self.vocabulary.merges:
+            return self._best(chunk)
+        if self.single.issuperset(chunk):
+            return self._merged(chunk)
+        runs = itertools.groupby(chunk, self.single.__contains__)
+        return [i for known, run in runs for i in (self._merged("".join(run)) if known else itertools.chain(*map(self._unknown, run)))]
+
+    def _best(self, chunk: str) -> list[int]:
         """Ids of the best-scoring segmentation; of equal ones, that with the longer last piece."""
-        n, merges = len(chunk), self.vocabulary.merges
+        n = len(chunk)
         best, last = [0.0] + [-math.inf] * n, [(0, UNKNOWN)] * (n + 1)
         reached = 0 if not self.single.issuperset(chunk) else n
-        for end, (length, score, i) in self.automaton.iter(chunk) if len(self.automaton) else ():
+        for end, (length, score, i, _) in self.automaton.iter(chunk) if len(self.automaton) else ():
             end += 1
             if reached < end:
                 self._pass_unknown(chunk, best, last, reached, end)
                 reached = end
             total = best[end - length] + score
-            if total > best[end] + ROUNDING and (not merges or self._stay_apart(last[end - length][1], i)):
+            if total > best[end] + ROUNDING:
                 best[end], last[end] = total, (length, i)
         self._pass_unknown(chunk, best, last, reached, n)
         ids: list[int] = []
@@ -164,7 +196,7 @@ class Encoder(dict):
                 best[at + 1], last[at + 1] = best[at] + self.unknown_score, (1, UNKNOWN)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.segment(chunk), np.int32).tobytes()
+        ids = array("i", self.segment(chunk)).tobytes()
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_CHUNKS:
                 self.clear()
