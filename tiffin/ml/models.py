@@ -8,7 +8,9 @@ estimators that share a preprocessing also share its cached vectors.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -64,24 +66,30 @@ def _prep_stages(features: list[str], scale: bool) -> list:
     return stages
 
 
-def _fit_pipelines(train: DataFrame, features: list[str], estimators: dict, scaled: str,
-                   columns: list[str]) -> dict[str, PipelineModel]:
+def fit_pipelines(train: DataFrame, features: list[str], estimators: dict, scaled: str, columns: list[str],
+                  forest_tasks: int = MIN_FOREST_TASKS, side_by_side: int = 4) -> dict[str, PipelineModel]:
     """Fit every estimator on ``train``. Only the one named ``scaled`` gets standardised features.
 
-    ``columns`` are the label and weight columns that the estimators read.
+    ``columns`` are the label and weight columns that the estimators read. A
+    forest grows in at least ``forest_tasks`` tasks. ``side_by_side`` estimators
+    are fitted at a time, as the many short steps of boosting leave most cores idle.
     """
-    fitted = {}
-    for names in ([scaled], [n for n in estimators if n != scaled]):
-        prep = Pipeline(stages=_prep_stages(features, scale=names == [scaled])).fit(train)
-        vectors = prep.transform(train).select("features", *columns).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name in names:
-                few = name == "forest" and vectors.rdd.getNumPartitions() < MIN_FOREST_TASKS
-                rows = vectors.repartition(MIN_FOREST_TASKS) if few else vectors
-                fitted[name] = PipelineModel(stages=[*prep.stages, estimators[name].fit(rows)])
-        finally:
-            vectors.unpersist()
-    return fitted
+    preps = {scale: Pipeline(stages=_prep_stages(features, scale)).fit(train) for scale in (True, False)}
+    vectors = {scale: prep.transform(train).select("features", *columns).persist(StorageLevel.MEMORY_AND_DISK)
+               for scale, prep in preps.items()}
+
+    def fit(name: str) -> PipelineModel:
+        rows = vectors[name == scaled]
+        if name == "forest" and rows.rdd.getNumPartitions() < forest_tasks:
+            rows = rows.repartition(forest_tasks)
+        return PipelineModel(stages=[*preps[name == scaled].stages, estimators[name].fit(rows)])
+
+    try:
+        with ThreadPool(side_by_side) as pool:
+            return dict(zip(estimators, pool.map(inheritable_thread_target(train.sparkSession)(fit), estimators, chunksize=1)))
+    finally:
+        for rows in vectors.values():
+            rows.unpersist()
 
 
 def delivery_estimators(label: str, trees: int = 100, depth: int = 15, rounds: int = 100, memory_mb: int = 256) -> dict:
@@ -154,7 +162,7 @@ def train_delivery_models(frame: DataFrame, out_dir: str, label: str = "delivery
     features = numeric_features(data, label)
     data = written(data.select("split", label, *features), "delivery-frame")
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    fitted = _fit_pipelines(train, features, delivery_estimators(label, trees, depth, rounds, TREE_MEMORY_MB), "linear", [label])
+    fitted = fit_pipelines(train, features, delivery_estimators(label, trees, depth, rounds, TREE_MEMORY_MB), "linear", [label])
     rows = {name: regression_metrics(model.transform(test), label, "prediction").first() for name, model in fitted.items()}
     winner = max(DELIVERY_MODELS, key=lambda n: (rows[n].r2 if rows[n].r2 is not None else float("-inf"), -DELIVERY_MODELS.index(n)))
     PipelineModel(stages=[*averages.stages, *fitted[winner].stages]).save(f"{out_dir}/pipeline")
@@ -210,7 +218,7 @@ def train_churn_models(frame: DataFrame, out_dir: str, label: str = "churn",
     data = written(data.select("split", label, "weight", *features), "churn-frame")
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     estimators = churn_estimators(label, train.count(), trees, depth, rounds, TREE_MEMORY_MB)
-    fitted = _fit_pipelines(train, features, estimators, "logistic", [label, "weight"])
+    fitted = fit_pipelines(train, features, estimators, "logistic", [label, "weight"])
     rows = {}
     for name, model in fitted.items():
         scored = written(model.transform(test).select(
