@@ -252,6 +252,28 @@ def test_sets_that_may_be_alike_are_in_neighbouring_partitions(spark):
     assert all(parts[2 * a] == parts[a] + 1 for a in range(1, 1499)) and parts[2999] - parts[1] == 11
 
 
+def test_nested_url_rules_equal_a_plain_search(spark):
+    draw = random.Random(5)
+    path = lambda longest: "/" + "".join(draw.choice("ab/é") for _ in range(draw.randrange(longest)))
+    # Most rules are on one host; "" starts every path, also an empty one.
+    rules = list({(draw.choice(["org", "x.org", "x.org", "x.org"]), path(7)) for _ in range(300)}) + [("y.x.org", "")]
+    pages = [(i, draw.choice(["org", "x.org", "y.x.org", "zx.org"]), draw.choice([path(12), path(3), ""])) for i in range(500)]
+    got = url_filter.filter_urls(
+        spark.createDataFrame([(i, f"http://{h}{p}") for i, h, p in pages], "page_id long, url string"),
+        spark.createDataFrame([("block", *r) for r in rules], "verdict string, host string, path string")).collect()
+    found = {r.page_id: r.rule for r in got}
+    for i, host, at in pages:
+        fits = [(len(h + p), len(h), h + p) for h, p in rules if f".{host}".endswith(f".{h}") and at.startswith(p)]
+        assert found[i] == (max(fits)[2] if fits else None)
+
+
+def test_no_pages_and_no_url_rules(spark):
+    pages = spark.createDataFrame([(1, "http://x.org/"), (None, None)], "page_id long, url string")
+    rules = spark.createDataFrame([], "verdict string, host string, path string")
+    assert {(r.page_id, r.rule, r.verdict) for r in url_filter.filter_urls(pages, rules).collect()} == {(1, None, "allow"), (None, None, "allow")}
+    assert url_filter.filter_urls(pages.limit(0), url_filter.rules_table(spark, url_filter.RULES)).count() == 0
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "example.org", "/es/ok"), ("block", "com", "/de/")]
     urls = ["https://WWW.example.org/es/1?q", "http://example.org/es/ok/2#x", "http://notexample.org/es/1", "http://a.b.com/de/",

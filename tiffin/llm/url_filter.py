@@ -59,27 +59,18 @@ def _site_keys(host: Column, depth: int) -> Column:
 
 
 def _open_rules(rules: DataFrame) -> DataFrame:
-    """Per rule, the stack of rules open once the sweep has reached it, outermost first."""
-    entry = F.struct(
-        F.col("path"),
-        F.concat("host", "path").alias("rule"),
-        F.col("verdict"),
-    )
-    # Of rules with the same host and path, "block" wins.
-    single = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-    per_site = single.groupBy(F.array_join(F.reverse(F.split("host", r"\.")), ".").alias("site")).agg(
-        F.sort_array(F.collect_list(entry)).alias("rules")
-    )
-    stack = "array<struct<path:string,rule:string,verdict:string>>"
-    start = F.struct(F.array().cast(stack).alias("open"), F.array().cast(f"array<{stack}>").alias("seen"))
+    """Per rule, the stack of rules open once the sweep has reached it, outermost first.
 
-    def reach(state: Column, rule: Column) -> Column:
-        still_open = F.filter(state["open"], lambda r: F.startswith(rule["path"], r["path"]))
-        now = F.array_append(still_open, rule)
-        return F.struct(now.alias("open"), F.array_append(state["seen"], now).alias("seen"))
-
-    folded = per_site.select("site", F.explode(F.aggregate("rules", start, reach)["seen"]).alias("stack"))
-    return folded.select("site", F.element_at("stack", -1)["path"].alias("at"), "stack")
+    These are the rules of the site whose path starts the rule's own. Each is
+    found by that start, so a site's rules need not be together in one place.
+    """
+    # Of rules with the same host and path, "block" wins.
+    single = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).select(
+        F.array_join(F.reverse(F.split("host", r"\.")), ".").alias("site"), "path",
+        F.struct("path", F.concat("host", "path").alias("rule"), "verdict").alias("open"))
+    starts = F.transform(F.sequence(F.lit(0), F.length("path")), lambda n: F.substr("path", F.lit(1), n))
+    reached = single.select("site", F.col("path").alias("at"), F.explode(starts).alias("path"))
+    return reached.join(single, ["site", "path"]).groupBy("site", "at").agg(F.sort_array(F.collect_list("open")).alias("stack"))
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame, slices: int = SLICES) -> DataFrame:
