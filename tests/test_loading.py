@@ -98,3 +98,21 @@ def test_warehouse_refuses_broken_rows_and_their_children(spark, tmp_path):
     for _ in range(2):
         got = {r.table_name: tuple(r)[1:] for r in quality.load_warehouse(tables, str(tmp_path)).collect()}
         assert got == {"cities": (3, 1, 2), "restaurants": (3, 1, 2), "menu": (2, 1, 1)}
+
+
+@pytest.mark.parametrize("odd_field", ["plain", '"two\nlines"', '"a ""quoted"" word, and more"', '5" pipe'])
+def test_a_large_csv_file_is_split_and_keeps_its_order(spark, tmp_path, odd_field):
+    lines = [f"{i},text {i}" for i in range(5000)] + [f"5000,{odd_field}"]
+    with open(tmp_path / "rows.csv", "w", newline="") as fh:
+        fh.write("Row ID,Some-Text\n" + "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        table = read_csv(spark, str(tmp_path / "rows.csv"))
+        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == (odd_field[0] == "p" or "quoted" in odd_field)
+        rows = table.orderBy("_pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [int(r.row_id) for r in rows] == list(range(5001))
+    expected = odd_field[1:-1].replace('""', '"') if odd_field[0] == '"' else odd_field
+    assert (rows[17].some_text, rows[-1].some_text) == ("text 17", expected)

@@ -1,7 +1,7 @@
 """CSV files in and out: UTF-8, a heading line, NULL as an empty field.
 
-Quoted fields may hold line breaks, so a file cannot be split and is read by
-one task. A folder of many files is read in parallel, one task for each.
+Quoted fields may hold line breaks, and a file with such fields is read by one
+task. Other files are split, so that a large one is read by many.
 """
 
 from __future__ import annotations
@@ -28,15 +28,26 @@ NULL_TEXTS = (
 )
 
 
+def _splittable(spark: SparkSession, path: str) -> bool:
+    """Whether every line of the files is a row of its own.
+
+    A line with an odd number of quotes opens or closes a field over several
+    lines. Blank lines count as rows only where files are read whole.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.where((F.regexp_count("value", F.lit('"')) % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]*$")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text under standard names, with ``_pos`` (file, row) for keep-first rules.
+    """All columns as text under standard names, with ``_pos`` (file, block, row) for keep-first rules.
 
     A field is NULL if it is one of ``NULL_TEXTS``, quoted or not; other text stays as it is.
     """
-    stored = spark.read.options(**CSV_FORMAT).csv(path)
+    stored = spark.read.options(**{**CSV_FORMAT, "multiLine": not _splittable(spark, path)}).csv(path)
     named = standardize_columns(stored)
-    # A file is read by one task from top to bottom, so the increasing id follows its lines.
-    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    # A block is read by one task from top to bottom, so the increasing id follows its lines.
+    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("row"))
     return named.withColumn("_pos", pos).select(
         *[F.when(~F.col(c).isin(*NULL_TEXTS), F.col(c)).alias(c) for c in named.columns], "_pos")
 
