@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import os
+import pathlib
 import random
 import re
 
@@ -316,6 +317,24 @@ def test_web_archive_round_trip(spark, tmp_path):
     assert got == want
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    sizes = [10, 90_000, 400, 15_000, 300_000, 30_000] * 40
+    pages = [(i, f"http://a/{i}", f"{i} " + "x" * n) for i, n in enumerate(sizes)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    path, most = f"{tmp_path}/archives", 200_000
+    warc.write_captures(frame, path, codec="none", archive_bytes=most)
+    archives = [f for f in pathlib.Path(path).rglob("*.txt")]
+    over = [f for f in archives if f.stat().st_size > most]
+    assert len(over) == 40 and all(f.read_bytes().count(b"WARC/1.1\r\n") == 3 for f in over)  # single pages above the limit
+    assert len(archives) < 200
+    assert sorted(r.response.payload_bytes for r in warc.read_captures(spark, path).collect()) == sorted(len(h) for _, _, h in pages)
+
+
+def test_no_pages_make_no_captures(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert warc.run_warc_round_trip(spark, str(tmp_path)).count() == 0
+
+
 def test_repeated_pages_all_come_back(spark, tmp_path):
     long = "<p>" + "x" * 120
     pages = [(1, "u", long)] * 3 + [(2, "u", long)] * 2 + [(None, "v", "short")] * 2 + [(3, "u", "short")]

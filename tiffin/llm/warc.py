@@ -28,7 +28,9 @@ from tiffin.llm.common import read, scratch_path, stored
 RECORD_END = "\r\n\r\n"
 # Equal payloads below this size are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 30_000
+# An archive is read whole by one task, so it stays well below the 2 GB that a single value can hold.
+ARCHIVE_BYTES = 256_000_000
+PAGES_PER_ARCHIVE = 8192
 
 RECORD = (
     "record_id string, type string, target_uri string, date string, concurrent_to array<string>, refers_to string, "
@@ -55,8 +57,23 @@ def _record(headers: list[tuple[str, Column | str]], block: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, size), F.lit(RECORD_END), block)
 
 
+def _archive(size: Column, archive_bytes: int) -> Column:
+    """Number of the archive, among those of its task, that takes a page of ``size`` bytes.
+
+    Pages are classed by size, each class up to twice as large as the one
+    before. Of a run of consecutive pages, as many as fit if all were of the
+    class's full size, those of one class share an archive.
+    """
+    smallest = archive_bytes / PAGES_PER_ARCHIVE
+    size_class = F.greatest(F.ceil(F.log2(size / smallest)), F.lit(0))
+    run = F.greatest(F.floor(PAGES_PER_ARCHIVE / F.pow(F.lit(2.0), size_class)), F.lit(1))
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.concat_ws("-", size_class, F.floor(position / run))
+
+
 def write_captures(pages: DataFrame, path: str, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   date: str | None = None, codec: str = "gzip", min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+                   date: str | None = None, codec: str = "gzip", min_revisit_bytes: int = MIN_REVISIT_BYTES,
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write three records per page to archives in the new folder ``path``.
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one
@@ -64,6 +81,8 @@ def write_captures(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     it. A NULL payload is empty. Pages without an id revisit, but are never
     referred to. Rows alike in id, address and payload get the same record
     identifiers and are one capture when read, with their number as ``copies``.
+    No archive holds more than ``archive_bytes`` before compression, unless a
+    single page does.
     """
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
@@ -103,8 +122,10 @@ def write_captures(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
                  ("WARC-Concurrent-To", response_id), ("Content-Type", "application/warc-fields")],
                 F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id"), F.lit("\r\n")), F.lit(""))),
     )
-    (joined.select(F.explode(records).alias("value")).write.option("lineSep", RECORD_END).option("compression", codec)
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
+    # The headers of the three records take up to about 2,000 bytes and name the address four times.
+    size = F.octet_length("html") + 4 * F.coalesce(F.octet_length("url"), F.lit(0)) + 2000
+    (joined.withColumn("archive", _archive(size, archive_bytes)).select("archive", F.explode(records).alias("value"))
+     .write.partitionBy("archive").option("lineSep", RECORD_END).option("compression", codec).text(path))
 
 
 class _Gunzip(io.RawIOBase):
