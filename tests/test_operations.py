@@ -26,3 +26,11 @@ def test_delivery_time_by_hour(spark):
                           as t(orderdate, ordertime, deliverytimeminutes)""")
     out = {tuple(r) for r in operations.delivery_time_by_hour(orders).collect()}
     assert out == {(1, 9, 3, 25.0), (7, 23, 1, None)}
+
+
+def test_large_baskets_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(operations, "BASKET_ROWS_PER_TASK", 2)
+    lines = spark.sql("select * from values (1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3), (null, 1) as t(orderid, fooditemid)")
+    pairs = operations.frequently_bought_together(lines)
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 2, 2 / 3, (2 / 3) / ((2 / 3) * (2 / 3)))]

@@ -13,6 +13,8 @@ from tiffin.plans.cleaning import clean_customer_feedback, restaurant_cities, re
 from tiffin.session import written
 from tiffin.sources.tables import ORDERS, read_table
 
+# So many basket lines meet in one task. Their pairs take far more memory than the items themselves.
+BASKET_ROWS_PER_TASK = 500_000
 CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
@@ -58,9 +60,9 @@ def frequently_bought_together(order_items: DataFrame, min_orders: int = 2) -> D
     An item in fewer orders than that cannot be part of such a pair, so it is
     left out before items meet. Nothing else is, however large a basket is.
     """
-    baskets = order_items.select("orderid", "fooditemid").where("orderid is not null and fooditemid is not null").distinct()
+    baskets = written(order_items.select("orderid", "fooditemid").where("orderid is not null and fooditemid is not null").distinct(), "baskets")
     sold = baskets.groupBy("fooditemid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    frequent = baskets.join(sold, "fooditemid")
+    frequent = baskets.join(sold, "fooditemid").repartition(baskets.count() // BASKET_ROWS_PER_TASK + 1, "orderid")
     a = frequent.select("orderid", F.col("fooditemid").alias("item_a"), F.col("n").alias("n_a"))
     b = frequent.select("orderid", F.col("fooditemid").alias("item_b"), F.col("n").alias("n_b"))
     pairs = a.join(b, "orderid").where("item_a < item_b").groupBy("item_a", "item_b").agg(
