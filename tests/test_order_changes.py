@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,27 @@ def test_any_order_of_arrival_and_a_restart_end_alike(spark, tmp_path):
     assert_same_rows([tuple(r) for r in left], [(i, *o) for i, o in expected.items()])
 
 
+class Kept:
+    """State of one group between two batches."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_orders_of_a_group_are_brought_up_to_date_in_one_call():
+    # Made-up changes. 2**62 + 1 is no exact floating-point number.
+    big, state = 2**62 + 1, Kept()
+    frame = lambda *rows: pd.DataFrame(rows, columns=["group", "orderid", "changeid", "content"])
+    call = lambda *frames: {tuple(r) for out in order_changes._newest((0,), iter(frames), state) for r in out.itertuples(index=False)}
+    assert call(frame((0, 1, 5, "a"), (0, big, big, "b")), frame((0, 1, 4, "late"), (0, 3, 1, "c"))) == {
+        (1, 5, None, "a"), (big, big, None, "b"), (3, 1, None, "c")}
+    assert call(frame((0, big, big - 1, "late"), (0, 3, 2, None), (0, 4, 1, "d"))) == {(3, 2, "c", None), (4, 1, None, "d")}
+    assert call(frame((0, big, big + 1, "e"), (0, 3, 3, "back"))) == {(big, big + 1, "b", "e"), (3, 3, None, "back")}
+    assert call(frame((0, 1, 5, "a"))) == set()
+
+
 def test_ten_increments_equal_one_full_run(spark, tmp_path):
     orders = read_table(spark, data_dir("odd"), ORDERS)
     cities = orders.select("restaurantid").distinct().withColumn("city", (F.col("restaurantid") % 3).cast("string")).cache()

@@ -2,9 +2,10 @@
 
 Per order the state store keeps the newest change and the order as it left it.
 A newer change hands on both, the order before and after, so its former share is
-taken back from its city and the new one added without reading other orders. A
-late older change alters nothing. Stored orders enter the same stream as changes
-older than any other.
+taken back from its city and the new one added without reading the orders table.
+A late older change alters nothing. Stored orders enter the same stream as changes
+older than any other. Orders share their state in groups, since a call for every
+single order would take most of the time.
 
 Every batch writes its order versions and its change to the city sums under its
 own number. A batch that is replayed after a restart writes the same again, and
@@ -16,7 +17,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,9 @@ ORDER = "customerid bigint, restaurantid bigint, orderstatus string, deliverytim
 CHANGE = f"changeid bigint, operation string, orderid bigint, {ORDER}"
 VERSION = "orderid bigint, changeid bigint, before string, after string"
 BEFORE_ALL_CHANGES = -(2**63)
+# Orders are dealt over so many groups by id. A checkpoint stays bound to the number it began with.
+STATE_GROUPS = 4096
+NO_ID = -1
 
 
 def as_changes(orders: DataFrame) -> DataFrame:
@@ -40,17 +46,36 @@ def as_changes(orders: DataFrame) -> DataFrame:
         *[name.split()[0] for name in CHANGE.split(", ")])
 
 
+def _packed(orders: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(orders, pa.schema([("orderid", pa.int64()), ("changeid", pa.int64()), ("content", pa.string())]), preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The order before and after its newest change, if that is newer than what is known."""
-    known, before = state.get if state.exists else (None, None)
-    newest, after = known, before
-    for frame in frames:
-        top = frame.loc[frame["changeid"].idxmax()]
-        if newest is None or top["changeid"] > newest:
-            newest, after = int(top["changeid"]), top["content"]
-    if newest != known:
-        state.update((newest, after))
-        yield pd.DataFrame({"orderid": [key[0]], "changeid": [newest], "before": [before], "after": [after]})
+    """The orders of one group before and after their newest change, where that is newer than what is known."""
+    last = lambda rows: rows.sort_values("changeid", kind="stable").drop_duplicates("orderid", keep="last")
+    new = last(pd.concat([last(frame[["orderid", "changeid", "content"]]) for frame in frames]))
+    before = np.full(len(new), None, object)
+    if state.exists:
+        known = pa.ipc.open_stream(state.get[0]).read_pandas()
+        at = pd.Index(known["orderid"]).get_indexer(new["orderid"])
+        found = at >= 0
+        before[found] = known["content"].to_numpy(object)[at[found]]
+        newer = ~found
+        newer[found] = new["changeid"].to_numpy()[found] > known["changeid"].to_numpy()[at[found]]
+        new, before = new[newer], before[newer]
+        kept = np.ones(len(known), bool)
+        kept[at[found & newer]] = False
+        known = pd.concat([known[kept], new])
+    else:
+        known = new
+    if len(new):
+        state.update((_packed(known),))
+        ids = new["orderid"] if key[0] != NO_ID else [None] * len(new)
+        yield pd.DataFrame({"orderid": ids, "changeid": new["changeid"], "before": before, "after": new["content"]})
 
 
 def _orders(versions: DataFrame, *columns: str) -> DataFrame:
@@ -61,8 +86,10 @@ def _orders(versions: DataFrame, *columns: str) -> DataFrame:
 def start_order_changes(changes: DataFrame, cities: DataFrame, folder: str, trigger_once: bool = True) -> StreamingQuery:
     """Start applying ``changes`` (a stream) to the tables under ``folder``. ``cities`` is (restaurantid, city)."""
     content = F.when(F.col("operation") != "delete", F.to_json(F.struct(*[f.split()[0] for f in ORDER.split(", ")])))
-    versions = changes.select("orderid", "changeid", content.alias("content")).groupBy("orderid").applyInPandasWithState(
-        _newest, VERSION, "changeid bigint, content string", "update", GroupStateTimeout.NoTimeout)
+    group = F.when(F.col("orderid").isNull(), NO_ID).otherwise(F.pmod(F.xxhash64("orderid"), F.lit(STATE_GROUPS))).alias("group")
+    # Orders without an id are one order. A number in place of NULL keeps the others whole numbers.
+    versions = changes.select(group, F.coalesce("orderid", F.lit(0)).alias("orderid"), "changeid", content.alias("content")).groupBy(
+        "group").applyInPandasWithState(_newest, VERSION, "orders binary", "update", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, number: int) -> None:
         part = f"{folder}/orders/{number:012d}-{uuid.uuid4().hex[:8]}"
