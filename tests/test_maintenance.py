@@ -64,6 +64,13 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     assert_same_rows(streamed, batch)
 
 
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+    read_table(spark, data_dir("sf0.001"), ORDERS).repartition(6).write.parquet(incoming)
+    start_order_totals(order_stream(spark, incoming), out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r.batch for r in spark.read.parquet(out).select("batch").distinct().collect()] == [0]
+
+
 def test_clustered_layout_round_trip(spark, tmp_path):
     root = data_dir("odd")
     got = layout.run_write_clustered_orders(spark, root, str(tmp_path / "layout"))

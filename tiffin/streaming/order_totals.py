@@ -31,6 +31,10 @@ def current_totals(spark: SparkSession, customers: DataFrame, out_dir: str) -> D
     )
 
 
-def order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """New orders arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(RAW_SCHEMAS["food_orders"]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def order_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """New orders arriving as Parquet files in ``folder``.
+
+    Every batch has costs of its own, so it takes as many waiting files as
+    ``bytes_per_batch`` allows, at least one.
+    """
+    return spark.readStream.schema(RAW_SCHEMAS["food_orders"]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
