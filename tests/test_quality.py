@@ -8,8 +8,9 @@ import pytest
 from tests import brute
 from tests.conftest import data_dir
 from tiffin.plans import quality
+from tiffin.sources import storage
 from tiffin.sources.storage import read_current
-from tiffin.sources.tables import RAW_TABLES
+from tiffin.sources.tables import ORDERS, RAW_TABLES, read_table
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -180,3 +181,22 @@ def test_a_refused_row_takes_none_of_its_keys(spark, tmp_path):
                                          "_pos struct<file: string, row: int>")
     marked = quality.split_valid({"cities": cities}, str(tmp_path))["cities"]
     assert {(r.cityid, r.city) for r in quality.accepted_rows(marked).collect()} == {(1, "A"), (2, "B"), (3, "C"), (5, "D")}
+
+
+def test_rows_are_not_shuffled_to_check_their_keys(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def publish(df, folder, **options):
+        plans[folder.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return storage.publish(df, folder, **options)
+
+    monkeypatch.setattr(quality, "publish", publish)
+    tables = {n: read_table(spark, data_dir("odd"), n, position=True) for n in ("cities", "customers", "restaurants", "delivery_partners", ORDERS)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # parents are too large to be sent to every task
+    try:
+        marked = quality.split_valid(tables, str(tmp_path))[ORDERS]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plans[ORDERS]
+    reasons = {r.reason for r in marked.selectExpr("explode(reasons) as reason").distinct().collect()}
+    assert {"customerid:fk", "orderid:duplicate"} <= reasons

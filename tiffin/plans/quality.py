@@ -391,7 +391,9 @@ def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
     a foreign key that matches no accepted parent, so rejections cascade.
     ``rules`` adds more reasons per table: columns that are NULL for good rows.
     Tables are written and read back before their children use them, which
-    also keeps each child's plan short. Inputs need ``_pos``.
+    also keeps each child's plan short. Rows are only looked up in the keys that
+    lack a parent or repeat. These are few as a rule, so whole rows need not be
+    shuffled. Inputs need ``_pos``.
     """
     out: dict[str, DataFrame] = {}
     for name in [n for n in RAW_TABLES if n in raw]:
@@ -401,15 +403,20 @@ def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
         for child, ccol, parent, pcol in LINKS:
             if child != name or parent not in out:
                 continue
-            keys = accepted_rows(out[parent]).select(F.col(pcol).alias(f"_ok_{ccol}")).distinct()
+            keys = accepted_rows(out[parent]).select(F.col(pcol).alias(ccol))
             if parent in SMALL_PARENTS:
                 keys = F.broadcast(keys)
-            df = df.join(keys, F.col(ccol) == F.col(f"_ok_{ccol}"), "left")
-            reasons.append(F.when(F.col(ccol).isNotNull() & F.col(f"_ok_{ccol}").isNull(), F.lit(f"{ccol}:fk")))
+            orphans = written(raw[name].select(ccol).where(F.col(ccol).isNotNull()).distinct().join(keys, ccol, "left_anti"), "orphan-keys")
+            df = df.join(orphans.withColumnRenamed(ccol, f"_orphan_{ccol}"), F.col(ccol) == F.col(f"_orphan_{ccol}"), "left")
+            reasons.append(F.when(F.col(f"_orphan_{ccol}").isNotNull(), F.lit(f"{ccol}:fk")))
         df = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
         # A key is taken by the first row that is valid otherwise, not by one that was refused itself.
         keys = [PRIMARY_KEYS[name]] + UNIQUE.get(name, [])
-        holders = _key_holders(df.where(F.size("reasons") == 0), keys)
+        valid = df.where(F.size("reasons") == 0)
+        if len(keys) == 1:
+            repeated = written(raw[name].groupBy(*keys).count().where("count > 1").select(*keys), "repeated-keys")
+            valid = valid.join(repeated, keys, "left_semi")
+        holders = written(_key_holders(valid, keys), "key-holders")
         for key in keys:
             first = holders.where(F.col(key).isNotNull()).select(key, F.col("_pos").alias("_first"))
             taken = F.when(F.col("_pos") > F.col("_first"), F.array(F.lit(f"{key}:duplicate"))).otherwise(F.array().cast("array<string>"))
