@@ -5,11 +5,13 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tiffin.plans import features as fe
+from tiffin.session import cut_lineage
 
 DATASETS = ["sf0.01", "odd"]
 HMS = re.compile(r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$")
@@ -176,3 +178,10 @@ def test_engineer_all_features_keeps_rows(spark, tmp_path):
     out = fe.run_engineer_all_features(spark, root, str(tmp_path / "f"))
     assert out.count() == len(brute.load(root, "food_orders"))
     assert set(fe.FEATURE_COLUMNS) <= set(out.columns)
+
+
+def test_a_step_between_jobs_is_a_compressed_table(spark):
+    rows = spark.range(1000).withColumn("city", F.lit("the same long text in every row"))
+    step = cut_lineage(rows)
+    assert step.inputFiles() and all(f.endswith(".parquet") for f in step.inputFiles())
+    assert step.exceptAll(rows).count() == 0 and step.count() == 1000

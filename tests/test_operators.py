@@ -99,3 +99,12 @@ def test_extreme_and_frequent_values_leave_no_full_bucket(spark):
     got = positional_quantiles(rows, [], "v", {"q": 0.5, "top": 1.0}, rows_per_bucket=100).first()
     values = np.array([r.v for r in rows.collect()])
     assert (got.n, got.q, got.top) == (len(values), pytest.approx(np.quantile(values, 0.5)), 1e12)
+
+
+def test_ranked_shuffles_whole_rows_once(spark, data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ranked(data, ["g"], ["id"], row_number="rn", bucket=F.lit(0))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(__at" in plan and "hashpartitioning(coalesce" not in plan
