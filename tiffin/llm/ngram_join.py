@@ -32,7 +32,7 @@ from tiffin.session import Scratch, shuffles_removed
 COUNTER_BITS = 22
 COUNTER_CHUNKS = 64
 SUFFIX_PARTS = 64
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 class Grams(dict):
@@ -66,9 +66,9 @@ def _count_slots(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, total = Grams(n), np.zeros(1 << COUNTER_BITS, np.int32)
         for batch in batches:
-            found = [grams.of(t) for t in batch["text"].to_pylist()]
-            slots = np.concatenate(found) >> np.uint64(64 - COUNTER_BITS)
-            total += np.bincount(slots.astype(np.int64), minlength=len(total)).astype(np.int32)
+            # Text by text: the n-grams of a whole batch take many times its size.
+            for text in batch["text"]:
+                np.add.at(total, (grams.of(text.as_py()) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         parts = total.reshape(COUNTER_CHUNKS, -1)
         yield pa.record_batch({"chunk": pa.array(range(COUNTER_CHUNKS), pa.int32()), "counts": [p.tobytes() for p in parts]})
 
@@ -104,8 +104,8 @@ def _describe_sets(n: int, percent: int, counts):
         grams = Grams(n)
         for batch in batches:
             sizes, marks, prefixes, parts = [], [], [], []
-            for text in batch["text"].to_pylist():
-                own = grams.of(text)
+            for text in batch["text"]:
+                own = grams.of(text.as_py())
                 length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 order = np.lexsort((own, counts.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
                 sizes.append(len(own))
@@ -138,10 +138,11 @@ def _verify(n: int, percent: int):
         for batch in batches:
             linked = []
             last, other = None, np.empty(0, np.uint64)
-            for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
+            for a, b in zip(batch["text_a"], batch["text_b"]):
+                b = b.as_py()
                 if b != last:
                     last, other = b, grams.of(b)
-                own = grams.of(a)
+                own = grams.of(a.as_py())
                 shared = len(np.intersect1d(own, other, assume_unique=True))
                 linked.append(shared * 100 >= percent * (len(own) + len(other) - shared))
             yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(linked, pa.bool_()))
