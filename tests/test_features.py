@@ -180,6 +180,31 @@ def test_engineer_all_features_keeps_rows(spark, tmp_path):
     assert set(fe.FEATURE_COLUMNS) <= set(out.columns)
 
 
+def test_whole_orders_are_shuffled_once_for_all_features(spark, monkeypatch):
+    root, plans = data_dir("sf0.001"), []
+    enriched = cut_lineage(fe._context(spark, root))
+
+    def cut(df):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(fe, "cut_lineage", cut)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        out = fe.engineer_all_features(enriched)
+        shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", "\n".join(plans))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len([columns for columns in shuffled if "paymentmethod#" in columns]) == 1
+    # Features stay with their own order.
+    spent = out.groupBy("customerid").agg(F.sum("finalamount").alias("spent"), F.min("customer_lifetime_value").alias("low"),
+                                          F.max("customer_lifetime_value").alias("high"))
+    assert spent.where("spent <> low or spent <> high").count() == 0
+
+
 def test_a_step_between_jobs_is_a_compressed_table(spark):
     rows = spark.range(1000).withColumn("city", F.lit("the same long text in every row"))
     step = cut_lineage(rows)
