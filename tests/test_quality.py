@@ -200,3 +200,29 @@ def test_rows_are_not_shuffled_to_check_their_keys(spark, tmp_path, monkeypatch)
     assert "hashpartitioning" not in plans[ORDERS]
     reasons = {r.reason for r in marked.selectExpr("explode(reasons) as reason").distinct().collect()}
     assert {"customerid:fk", "orderid:duplicate"} <= reasons
+
+
+def test_only_rows_with_a_repeated_key_compete_for_it(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def written(df, name):
+        if name == "key-holders":
+            plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return write(df, name)
+
+    write = quality.written
+    monkeypatch.setattr(quality, "written", written)
+    restaurants = spark.range(1).selectExpr("id as restaurantid", "'r' as restaurantname", "'c' as city", "1.0 as rating", "1.0 as averagecost",
+                                            "named_struct('file', 'f', 'row', id) as _pos")
+    # Most items lack their restaurant: too many missing ones to send them to every task. One id comes three times.
+    menu = spark.range(50_000).selectExpr("greatest(id, 2) as fooditemid", "if(id in (1, 2), 0, id + 1) as restaurantid", "'food' as foodname",
+                                          "1.0 as price", "1 as preparationtime", "named_struct('file', 'f', 'row', id) as _pos")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        marked = quality.split_valid({"restaurants": restaurants, "menu": menu}, str(tmp_path))["menu"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Steps are listed from the scan on: rows are looked up in the repeated keys before any are shuffled.
+    assert re.search(r"^\(\d+\) (\w*Join|Exchange)", plans[-1], re.M)[1] == "BroadcastHashJoin"
+    assert sorted(tuple(r.reasons) for r in marked.where("fooditemid = 2").collect()) == [
+        (), ("fooditemid:duplicate",), ("restaurantid:fk",)]

@@ -356,6 +356,15 @@ def _row_reasons(name: str, df: DataFrame) -> list[F.Column]:
     return reasons
 
 
+def _with_reasons(name: str, rows: DataFrame, orphans: Mapping[str, DataFrame], rules: Sequence[F.Column]) -> DataFrame:
+    """Add ``reasons``: why each row is refused, apart from keys that are taken. ``orphans`` holds the parentless keys per column."""
+    reasons = _row_reasons(name, rows) + list(rules)
+    for column, keys in orphans.items():
+        rows = rows.join(keys.withColumnRenamed(column, f"_orphan_{column}"), F.col(column) == F.col(f"_orphan_{column}"), "left")
+        reasons.append(F.when(F.col(f"_orphan_{column}").isNotNull(), F.lit(f"{column}:fk")))
+    return rows.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
+
+
 def _key_holders(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``_pos`` and ``keys`` of the rows that take their keys when rows are loaded in stored order.
 
@@ -397,25 +406,23 @@ def split_valid(raw: Mapping[str, DataFrame], out_dir: str,
     """
     out: dict[str, DataFrame] = {}
     for name in [n for n in RAW_TABLES if n in raw]:
-        df = raw[name]
-        cols = [c for c in df.columns if c != "_pos"]
-        reasons = _row_reasons(name, df) + list((rules or {}).get(name, []))
+        cols = [c for c in raw[name].columns if c != "_pos"]
+        orphans = {}
         for child, ccol, parent, pcol in LINKS:
             if child != name or parent not in out:
                 continue
             keys = accepted_rows(out[parent]).select(F.col(pcol).alias(ccol))
             if parent in SMALL_PARENTS:
                 keys = F.broadcast(keys)
-            orphans = written(raw[name].select(ccol).where(F.col(ccol).isNotNull()).distinct().join(keys, ccol, "left_anti"), "orphan-keys")
-            df = df.join(orphans.withColumnRenamed(ccol, f"_orphan_{ccol}"), F.col(ccol) == F.col(f"_orphan_{ccol}"), "left")
-            reasons.append(F.when(F.col(f"_orphan_{ccol}").isNotNull(), F.lit(f"{ccol}:fk")))
-        df = df.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
+            orphans[ccol] = written(raw[name].select(ccol).where(F.col(ccol).isNotNull()).distinct().join(keys, ccol, "left_anti"), "orphan-keys")
+        df = _with_reasons(name, raw[name], orphans, (rules or {}).get(name, []))
         # A key is taken by the first row that is valid otherwise, not by one that was refused itself.
         keys = [PRIMARY_KEYS[name]] + UNIQUE.get(name, [])
-        valid = df.where(F.size("reasons") == 0)
+        rivals = raw[name]
         if len(keys) == 1:
             repeated = written(raw[name].groupBy(*keys).count().where("count > 1").select(*keys), "repeated-keys")
-            valid = valid.join(repeated, keys, "left_semi")
+            rivals = rivals.join(repeated, keys, "left_semi")
+        valid = _with_reasons(name, rivals, orphans, (rules or {}).get(name, [])).where(F.size("reasons") == 0)
         holders = written(_key_holders(valid, keys), "key-holders")
         for key in keys:
             first = holders.where(F.col(key).isNotNull()).select(key, F.col("_pos").alias("_first"))
