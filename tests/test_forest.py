@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tiffin.ml.forest import fit_forest
+from tiffin.session import shuffles_removed
 
 SETTINGS = {"numTrees": 12, "maxDepth": 9, "minInstancesPerNode": 5, "seed": 42, "labelCol": "y"}
 
@@ -68,3 +69,14 @@ def test_few_or_equal_rows(spark, rows):
     estimator = RandomForestRegressor(featureSubsetStrategy="all", **SETTINGS)
     for data in (rows.limit(3).withColumn("y", F.col("a")), rows.withColumn("y", F.lit(7.0))):
         assert fit_forest(estimator, data).transform(data).where("prediction IS NULL OR isnan(prediction)").isEmpty()
+
+
+def test_overlapping_threads_leave_the_shuffle_setting_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, first, second = spark.conf.get(setting, "false"), shuffles_removed(spark), shuffles_removed(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(setting) == "true"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(setting, "false") == before
