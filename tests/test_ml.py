@@ -134,3 +134,25 @@ def test_churn_models_train_and_score(spark, tmp_path):
     scored = models.predict_churn(out, frame)
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     assert scored.exceptAll(models.predict_churn(out, frame)).count() == 0
+
+
+def test_target_averages_for_large_and_unknown_partner_ids(spark):
+    schema = "deliverypartnerid bigint, restaurant_city string, y double, partner_avg_delivery_time double, delivery_efficiency double"
+    train = spark.createDataFrame([(3_000_000_000, "Pune", 10.0, 0.0, 0.0), (3_000_000_000, "Pune", 20.0, 0.0, 0.0),
+                                   (2, "Pune", 30.0, 0.0, 0.0), (None, "Goa", 60.0, 0.0, 0.0)], schema)
+    unseen = spark.createDataFrame([(7, "Delhi", None, 0.0, 0.0), (2, None, None, 0.0, 0.0)], schema)
+    scored = models.fit_target_averages(train, "y").transform(train.unionByName(unseen)).collect()
+    assert [r.partner_avg_delivery_time for r in scored] == [15.0, 15.0, 30.0, 60.0, 30.0, 30.0]
+    assert [r.delivery_efficiency for r in scored] == [0.75, 0.75, 1.5, 1.0, 1.0, 1.0]
+
+
+@pytest.mark.parametrize("task", ["delivery", "churn"])
+def test_features_are_engineered_once_to_train_and_score(monkeypatch, task):
+    built, trained, folders = [], [], iter([None, "model"])
+    monkeypatch.setattr(models, f"{task}_frame", lambda *_: built.append("frame") or "frame")
+    monkeypatch.setattr(models, f"train_{task}_models", lambda frame, _: trained.append(frame))
+    monkeypatch.setattr(models, f"predict_{task}", lambda folder, frame: (folder, frame))
+    monkeypatch.setattr(models, "model_folder", lambda *_: "folder")
+    monkeypatch.setattr(models, "_latest_model", lambda *_: next(folders))
+    assert getattr(models, f"run_predict_{task}")(None, "tables") == ("model", "frame")
+    assert built == trained == ["frame"]
