@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -156,3 +157,11 @@ def test_features_are_engineered_once_to_train_and_score(monkeypatch, task):
     monkeypatch.setattr(models, "_latest_model", lambda *_: next(folders))
     assert getattr(models, f"run_predict_{task}")(None, "tables") == ("model", "frame")
     assert built == trained == ["frame"]
+
+
+def test_missing_models_are_trained_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    for task in ("delivery", "churn"):
+        monkeypatch.setattr(models, f"ensure_{task}_model", lambda *_, task=task: both.wait() >= 0 and task)
+    monkeypatch.setattr(models, "feature_importance", lambda folder, task, top=None: spark.createDataFrame([(folder, task, top)], "folder string, task string, top int"))
+    assert [tuple(r) for r in models.run_feature_importance(spark, "tables").collect()] == [("delivery", "delivery", None), ("churn", "churn", 10)]
